@@ -50,8 +50,9 @@ def heavy_hitters(keys: DataFrame, share: float = 0.01, k: int = SUMMARY_SIZE) -
     """
     summaries = keys.select(F.col("key").cast("string")).mapInPandas(_fold(k), "key string, count long")
     merged = summaries.groupBy("key").agg(F.sum("count").alias("estimated_rows"))
-    total = merged.agg(F.sum("estimated_rows").alias("_n"))
-    # The total is a single row.
+    # Each partition reports its row count under a NULL key; their sum is a
+    # single row.
+    total = merged.where(F.col("key").isNull()).select(F.col("estimated_rows").alias("_n"))
     flagged = merged.where(F.col("key").isNotNull()).crossJoin(F.broadcast(total))
     threshold = F.lit(share) * F.col("_n") - F.col("_n") / F.lit(k + 1)
     return flagged.where(F.col("estimated_rows") >= threshold).select("key", "estimated_rows")

@@ -30,8 +30,10 @@ def _check_mode(mode: str) -> bool:
     return mode == CORRECTED
 
 
-def sale_id(source_file: Column = F.col("source_file"), source_row: Column = F.col("source_row")) -> Column:
+def sale_id(source_file: Column | None = None, source_row: Column | None = None) -> Column:
     """Stable identifier of a raw line: file name, a colon and the line number."""
+    source_file = F.col("source_file") if source_file is None else source_file
+    source_row = F.col("source_row") if source_row is None else source_row
     return F.concat(source_file, F.lit(":"), source_row.cast("string"))
 
 
@@ -85,9 +87,9 @@ def latest_lines(rows: DataFrame) -> DataFrame:
     return checked.select("sale_id", "_lo.*")
 
 
-def positive_price(c: Column = F.col("sale_price")) -> Column:
+def positive_price(c: Column | None = None) -> Column:
     """Rows staging keeps: the exact price is above zero (NULL is dropped)."""
-    return N.parse_number(c) > F.lit(0)
+    return N.parse_number(F.col("sale_price") if c is None else c) > F.lit(0)
 
 
 def typed_sales(raw: DataFrame, mode: str = REFERENCE, collapse_reloads: bool = True) -> DataFrame:
