@@ -9,6 +9,14 @@ from decimal import Decimal
 def plain(v, digits=6):
     if v is None:
         return None
+    if not isinstance(v, (list, tuple, str, bytes)) and not hasattr(v, "__len__"):
+        try:
+            import pandas as pd
+
+            if pd.isna(v):
+                return None
+        except (TypeError, ValueError):
+            pass
     if isinstance(v, float):
         if math.isnan(v):
             return None
