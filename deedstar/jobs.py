@@ -35,8 +35,8 @@ from deedstar.operators.sketches import sales_heavy_hitters as heavy_parcels
 from deedstar.operators.staging import CORRECTED, REFERENCE, address_clean as clean_addresses
 from deedstar.operators.staging import stage_sales as stage
 from deedstar.operators.staging import staging_rejects as rejects, sale_identity as identify_lines, typed_sales
+from deedstar.operators.valuation import evaluate_price_model, fit_price_model, model_rows
 from deedstar.operators.valuation import model_undervalued_properties as undervalued_sales
-from deedstar.operators.valuation import price_model as fit_and_score
 from deedstar.plans.refresh import ingest_workbooks, new_parcel_counts
 from deedstar.plans.refresh import workbook_yearly_refresh as refresh_star
 from deedstar.plans.incremental import fact_versions
@@ -53,7 +53,9 @@ HOT_AS_OF = dt.date(2025, 1, 1)
 HISTORY_AS_OF = dt.date(2022, 7, 1)
 
 _stars: dict[tuple, Star] = {}
-_lock = threading.Lock()
+_warehouses: dict[tuple, str] = {}
+_models: dict[tuple, object] = {}
+_lock = threading.RLock()
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,16 +66,41 @@ def _results(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "address_results")
 
 
-def corrected_star(spark: SparkSession, folder: str) -> Star:
-    """The corrected star over ``folder``, built once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+def _key(spark: SparkSession, folder: str, kind: str) -> tuple:
+    return (spark.sparkContext.applicationId, folder.rstrip("/"), kind)
+
+
+def _star(spark: SparkSession, folder: str, mode: str) -> Star:
+    key = _key(spark, folder, mode)
     with _lock:
         if key not in _stars:
             apply_recommended_conf(spark)
-            _stars[key] = build_star(_raw(spark, folder), _results(spark, folder), CORRECTED)
+            _stars[key] = build_star(_raw(spark, folder), _results(spark, folder), mode)
         return _stars[key]
 
 
+def corrected_star(spark: SparkSession, folder: str) -> Star:
+    """The corrected star over ``folder``, built once per session."""
+    return _star(spark, folder, CORRECTED)
+
+
+def _warehouse_folder(spark: SparkSession, folder: str) -> str:
+    with _lock:
+        return _warehouses.setdefault(_key(spark, folder, "warehouse"), work_path(spark, "warehouse"))
+
+
+def warehouse(spark: SparkSession, folder: str) -> StoredStar:
+    """The written corrected warehouse over ``folder``; built by ``star_build`` if not yet written."""
+    with _lock:
+        target = _warehouse_folder(spark, folder)
+        stored = StoredStar(spark, target)
+        try:
+            stored.fact.limit(1).collect()
+        except Exception:
+            star_build(spark, folder).collect()
+        return stored
+
+
 def _written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     return write_table(df, work_path(df.sparkSession, name), name, partition_by)
 
@@ -171,7 +198,7 @@ def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reference_star(spark: SparkSession, folder: str) -> Star:
-    return build_star(_raw(spark, folder), _results(spark, folder), REFERENCE)
+    return _star(spark, folder, REFERENCE)
 
 
 def dim_property(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,9 +229,13 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and write the corrected warehouse; row counts of the written tables."""
+    """Build and write the corrected warehouse; row counts of the written tables.
+
+    The warehouse folder is fixed per session and input, so a rerun replaces
+    its tables.
+    """
     apply_recommended_conf(spark)
-    return build_and_write(_raw(spark, folder), _results(spark, folder), work_path(spark, "warehouse"))
+    return build_and_write(_raw(spark, folder), _results(spark, folder), _warehouse_folder(spark, folder))
 
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,11 +244,8 @@ def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse, then publish its mart tables to a serving folder."""
-    apply_recommended_conf(spark)
-    warehouse = work_path(spark, "warehouse")
-    build_and_write(_raw(spark, folder), _results(spark, folder), warehouse).collect()
-    return publish(StoredStar(spark, warehouse), work_path(spark, "serving"))
+    """Publish the warehouse's mart tables to a serving folder."""
+    return publish(warehouse(spark, folder), work_path(spark, "serving"))
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,13 +257,13 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_yearly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge next year's workbooks into a warehouse built from the raw table."""
-    apply_recommended_conf(spark)
-    warehouse = work_path(spark, "warehouse")
-    raw = _raw(spark, folder)
-    results = _results(spark, folder)
-    build_and_write(raw, results, warehouse).collect()
+    existing = warehouse(spark, folder)
     snapshot = refresh_star(
-        read_table(spark, folder, "workbook_files"), raw, StoredStar(spark, warehouse), results, work_path(spark, "refresh")
+        read_table(spark, folder, "workbook_files"),
+        _raw(spark, folder),
+        existing,
+        _results(spark, folder),
+        work_path(spark, "refresh"),
     )
     return fact_versions(snapshot)
 
@@ -379,9 +407,17 @@ def sales_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     return heavy_parcels(_raw(spark, folder))
 
 
+def _price_model(spark: SparkSession, folder: str):
+    with _lock:
+        key = _key(spark, folder, "price_model")
+        if key not in _models:
+            _models[key] = fit_price_model(model_rows(_staged(spark, folder)))
+        return _models[key]
+
+
 def price_model(spark: SparkSession, folder: str) -> DataFrame:
-    return fit_and_score(_staged(spark, folder))
+    return evaluate_price_model(_price_model(spark, folder), _staged(spark, folder))
 
 
 def model_undervalued_properties(spark: SparkSession, folder: str) -> DataFrame:
-    return undervalued_sales(_staged(spark, folder))
+    return undervalued_sales(_price_model(spark, folder), _staged(spark, folder))
