@@ -345,3 +345,180 @@ FROM active a JOIN mm x ON a.borough_name IS NOT DISTINCT FROM x.borough_name
     AND a.neighborhood_name IS NOT DISTINCT FROM x.neighborhood_name AND x.m BETWEEN a.m - 11 AND a.m
 GROUP BY a.borough_name, a.neighborhood_name, a.m"""
 )
+
+_RAW_21 = """borough, neighborhood, building_class_category, tax_class_at_present, block, lot, ease_ment,
+    building_class_at_present, address, apartment_number, zip_code, residential_units, commercial_units, total_units,
+    land_square_feet, gross_square_feet, year_built, tax_class_at_time_of_sale, building_class_at_time_of_sale,
+    sale_price, sale_date"""
+
+ADDRESS_LOOKUP_SQL = "SELECT DISTINCT property_id, standardized_address FROM address_results"
+
+ADDRESS_LOOKUP_CORRECTED_SQL = """
+SELECT property_id, min(CASE WHEN standardized_address NOT IN
+    ('Missing Address', 'Address Not Found in NYC', 'API Request Error') THEN standardized_address END) AS standardized_address
+FROM address_results GROUP BY property_id"""
+
+PENDING_REQUESTS_SQL = """
+SELECT * FROM address_requests r
+WHERE NOT EXISTS (SELECT 1 FROM address_results s WHERE s.property_id = r.property_id)"""
+
+GEOCODE_OUTCOME_SUMMARY_SQL = """
+WITH per AS (
+    SELECT property_id, count(*) AS n,
+        CASE WHEN bool_or(standardized_address NOT IN ('Missing Address', 'Address Not Found in NYC', 'API Request Error'))
+                THEN 'label'
+             WHEN bool_or(standardized_address = 'Address Not Found in NYC') THEN 'not_found'
+             WHEN bool_or(standardized_address = 'Missing Address') THEN 'missing'
+             ELSE 'error' END AS outcome
+    FROM address_results GROUP BY property_id
+)
+SELECT split_part(property_id, '-', 1) AS borough_code, outcome, count(*) AS parcels, sum(n) AS rows
+FROM per GROUP BY ALL"""
+
+RAW_DUPLICATE_ROWS_SQL = f"""
+SELECT min(struct_pack(f := source_file, r := source_row)).f AS source_file,
+    min(struct_pack(f := source_file, r := source_row)).r AS source_row,
+    count(*) AS copies, count(DISTINCT (source_file, source_row)) AS lines
+FROM sale_rows GROUP BY {_RAW_21} HAVING count(*) >= 2"""
+
+SALE_IDENTITY_SQL = """
+SELECT source_file || ':' || CAST(source_row AS VARCHAR) AS sale_id, any_value(source_file) AS source_file,
+    any_value(source_row) AS source_row, count(*) AS copies, count(DISTINCT s) > 1 AS conflicting
+FROM (SELECT *, struct_pack(*COLUMNS(*)) AS s FROM sale_rows) GROUP BY 1"""
+
+STAGING_REJECTS_SQL = """
+SELECT source_file, source_row, CASE WHEN sale_price IS NULL THEN 'missing_price' ELSE 'not_positive' END AS reason
+FROM sale_rows WHERE sale_price IS NULL OR CAST(trim(sale_price) AS DECIMAL(38,10)) <= 0"""
+
+LATE_SALE_ROWS_SQL = r"""
+WITH t AS (
+    SELECT TRY_CAST(substr(source_file, 1, 4) AS INTEGER) AS extract_year,
+        CASE WHEN regexp_matches(trim(sale_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(trim(sale_date) AS DATE)
+             WHEN regexp_matches(trim(sale_date), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+                THEN CAST(try_strptime(trim(sale_date), '%m/%d/%Y') AS DATE) END AS d,
+        CASE WHEN regexp_matches(trim(sale_price), '^[+-]?[0-9]+(\.[0-9]+)?$')
+                AND CAST(trim(sale_price) AS DECIMAL(38,10)) > 0 THEN CAST(trim(sale_price) AS DECIMAL(38,10)) END AS v
+    FROM sale_rows
+)
+SELECT extract_year, CAST(year(d) AS INTEGER) AS sale_year, count(*) AS rows,
+    CAST(coalesce(sum(v), 0) AS DECIMAL(38,2)) AS late_value
+FROM t WHERE year(d) < extract_year GROUP BY ALL"""
+
+ADDRESS_STANDARDIZATION_REPORT_SQL = (
+    STAGING_CORRECTED_CTES
+    + """
+SELECT borough_name, CASE WHEN standardized_address IS NULL THEN 'no_label'
+        WHEN standardized_address = property_address THEN 'same' ELSE 'changed' END AS status,
+    count(*) AS rows, count(DISTINCT property_id) AS parcels
+FROM staged GROUP BY ALL"""
+)
+
+PRICE_PER_SQUARE_FOOT_SQL = (
+    STAGING_CORRECTED_CTES
+    + """
+SELECT borough_name, neighborhood_name, CAST(year(sale_date) AS INTEGER) AS sale_year, count(*) AS sales,
+    CAST(sum(sale_price) AS DECIMAL(38,2)) AS total_price, CAST(sum(gross_square_feet) AS DECIMAL(38,2)) AS total_gross_square_feet,
+    CAST(sum(sale_price) AS DOUBLE) / CAST(sum(gross_square_feet) AS DOUBLE) AS price_per_sqft
+FROM staged WHERE is_valid_market_sale = 1 AND sale_date IS NOT NULL AND gross_square_feet > 0 GROUP BY ALL"""
+)
+
+SAME_DAY_REPEAT_SALES_SQL = (
+    STAGING_CORRECTED_CTES
+    + """
+SELECT property_id, sale_date, apartment_number, sale_price, count(*) AS lines, min(sale_id) AS first_sale_id
+FROM staged GROUP BY ALL HAVING count(*) >= 2"""
+)
+
+UNTRACKED_ATTRIBUTE_DRIFT_SQL = (
+    STAGING_CORRECTED_CTES
+    + """
+SELECT property_id, count(DISTINCT zip_code) AS zip_codes, count(DISTINCT neighborhood_name) AS neighborhoods,
+    count(*) AS sales
+FROM staged GROUP BY property_id HAVING count(DISTINCT zip_code) > 1 OR count(DISTINCT neighborhood_name) > 1"""
+)
+
+QUICK_RESALES_SQL = (
+    STAGING_CORRECTED_CTES
+    + """,
+m AS (SELECT *, lag(sale_id) OVER w AS previous_sale_id, lag(sale_date) OVER w AS pd, lag(sale_price) OVER w AS pp
+    FROM staged WHERE is_valid_market_sale = 1 AND sale_date IS NOT NULL
+    WINDOW w AS (PARTITION BY property_id ORDER BY sale_date, sale_id))
+SELECT property_id, sale_id, previous_sale_id, CAST(sale_date - pd AS INTEGER) AS days_since_previous,
+    CAST(sale_price AS DOUBLE) / CAST(pp AS DOUBLE) AS price_ratio, borough_name, neighborhood_name
+FROM m WHERE previous_sale_id IS NOT NULL AND sale_date - pd BETWEEN 1 AND 365
+    AND CAST(sale_price AS DOUBLE) / CAST(pp AS DOUBLE) >= 1.2"""
+)
+
+_ATTRS = """property_id, borough_name, neighborhood_name, zip_code, building_class_category_description,
+    property_address, building_class_specific, valid_from"""
+
+CURRENT_PROPERTIES_SQL = (
+    DIM_PROPERTY_CORRECTED_CTES
+    + f"""
+SELECT {_ATTRS}, (SELECT count(*) FROM dim d2 WHERE d2.property_id = d.property_id) AS versions
+FROM dim d WHERE is_current"""
+)
+
+PROPERTY_AS_OF_SQL = (
+    DIM_PROPERTY_CORRECTED_CTES
+    + f"""
+SELECT {_ATTRS} FROM dim
+WHERE valid_from <= DATE '2022-07-01' AND (valid_to IS NULL OR DATE '2022-07-01' < valid_to)"""
+)
+
+CLASS_TRANSITIONS_SQL = (
+    DIM_PROPERTY_CORRECTED_CTES
+    + """,
+pairs AS (SELECT property_id, lag(building_class_specific) OVER w AS from_class, building_class_specific AS to_class,
+        row_number() OVER w AS n
+    FROM dim WINDOW w AS (PARTITION BY property_id ORDER BY valid_from, property_key))
+SELECT from_class, to_class, count(*) AS transitions, count(DISTINCT property_id) AS parcels
+FROM pairs WHERE n > 1 AND from_class IS DISTINCT FROM to_class GROUP BY ALL"""
+)
+
+SURROGATE_KEYS_SQL = (
+    CORRECTED_FACT_CTES
+    + """
+SELECT f.sale_id, f.sale_key, d.property_id, d.valid_from, f.property_key
+FROM fact f JOIN dim d ON f.property_key = d.property_key"""
+)
+
+GEOCODER_REPLY_LABEL_SQL = """
+SELECT request_text, attempt, status, status IN (429, 500, 502, 503, 504) AS retryable,
+    CASE WHEN status <> 200 OR status IS NULL OR body IS NULL OR NOT json_valid(body) THEN 'API Request Error'
+         WHEN json_type(body, '$.features') IS NULL OR json_type(body, '$.features') = 'NULL'
+              OR json_array_length(body, '$.features') = 0 THEN 'Address Not Found in NYC'
+         WHEN json_type(body, '$.features[0].properties.label') = 'VARCHAR'
+              THEN json_extract_string(body, '$.features[0].properties.label')
+         ELSE 'Address Not Found in NYC' END AS outcome
+FROM geocoder_replies"""
+
+ADDRESS_ENRICH_SQL = (
+    "WITH labelled AS ("
+    + GEOCODER_REPLY_LABEL_SQL
+    + """ ),
+attempts AS (SELECT DISTINCT r.request_text, r.attempt, r.status, r.body, l.outcome
+    FROM geocoder_replies r JOIN (SELECT DISTINCT * FROM labelled) l
+      ON r.request_text = l.request_text AND r.attempt = l.attempt AND r.status = l.status),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY request_text ORDER BY attempt, status, body) AS n FROM attempts),
+decided AS (SELECT request_text, arg_min(outcome, n) AS outcome FROM firsts
+    WHERE n <= 4 AND status NOT IN (429, 500, 502, 503, 504) GROUP BY request_text)
+SELECT q.property_id, q.property_address,
+    CASE WHEN q.property_address IS NULL OR trim(q.property_address) = '' THEN 'Missing Address'
+         ELSE coalesce(d.outcome, 'API Request Error') END AS standardized_address
+FROM address_requests q LEFT JOIN decided d ON q.property_address = d.request_text"""
+)
+
+LOAD_COUNTS_SQL = (
+    CORRECTED_FACT_CTES
+    + """
+SELECT 'processed_parcels' AS metric, (SELECT count(DISTINCT property_id) FROM address_results) AS value
+UNION ALL SELECT 'pending_request_rows', (SELECT count(*) FROM address_requests r
+    WHERE NOT EXISTS (SELECT 1 FROM address_results s WHERE s.property_id = r.property_id))
+UNION ALL SELECT 'staged_rows', (SELECT count(*) FROM staged)
+UNION ALL SELECT 'undated_sales', (SELECT count(*) FROM staged
+    WHERE sale_date IS NULL OR sale_date NOT BETWEEN DATE '2003-01-01' AND DATE '2033-01-01')
+UNION ALL SELECT 'dim_property_rows', (SELECT count(*) FROM dim)
+UNION ALL SELECT 'dim_date_rows', (SELECT count(*) FROM calendar)
+UNION ALL SELECT 'fact_rows', (SELECT count(*) FROM fact)"""
+)

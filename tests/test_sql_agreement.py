@@ -28,6 +28,26 @@ CHECKED = [
     "resale_intervals",
     "unit_sales_by_building",
     "rolling_price_median",
+    "address_lookup",
+    "address_lookup_corrected",
+    "pending_requests",
+    "geocode_outcome_summary",
+    "raw_duplicate_rows",
+    "sale_identity",
+    "staging_rejects",
+    "late_sale_rows",
+    "address_standardization_report",
+    "price_per_square_foot",
+    "same_day_repeat_sales",
+    "untracked_attribute_drift",
+    "quick_resales",
+    "current_properties",
+    "property_as_of",
+    "class_transitions",
+    "surrogate_keys",
+    "geocoder_reply_label",
+    "address_enrich",
+    "load_counts",
 ]
 
 
