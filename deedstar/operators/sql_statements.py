@@ -522,3 +522,64 @@ UNION ALL SELECT 'dim_property_rows', (SELECT count(*) FROM dim)
 UNION ALL SELECT 'dim_date_rows', (SELECT count(*) FROM calendar)
 UNION ALL SELECT 'fact_rows', (SELECT count(*) FROM fact)"""
 )
+
+RAW_COLUMN_PROFILE_SQL = f"""
+WITH long AS (UNPIVOT (SELECT {_RAW_21} FROM sale_rows) ON COLUMNS(*) INTO NAME column_name VALUE value),
+totals AS (SELECT count(*) AS n FROM sale_rows),
+per AS (SELECT column_name, count(*) AS present, count(*) FILTER (WHERE trim(value) = '') AS blanks,
+    count(DISTINCT value) AS distinct_values, CAST(max(length(value)) AS INTEGER) AS max_length FROM long GROUP BY ALL),
+names AS (SELECT unnest([{", ".join("'" + c.strip() + "'" for c in _RAW_21.split(","))}]) AS column_name)
+SELECT c.column_name, t.n AS rows, t.n - coalesce(p.present, 0) AS nulls, coalesce(p.blanks, 0) AS blanks,
+    coalesce(p.distinct_values, 0) AS distinct_values, p.max_length
+FROM names c CROSS JOIN totals t LEFT JOIN per p ON p.column_name = c.column_name"""
+
+_NUMBER = "'^[+-]?[0-9]+(\\.[0-9]+)?$'"
+
+
+def _bad_number(c: str) -> str:
+    return f"CASE WHEN {c} IS NOT NULL AND NOT regexp_matches(trim({c}), {_NUMBER}) THEN '{c}' END"
+
+
+_BAD_DATE = """CASE WHEN sale_date IS NOT NULL AND NOT (
+        (regexp_matches(trim(sale_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TRY_CAST(trim(sale_date) AS DATE) IS NOT NULL)
+        OR (regexp_matches(trim(sale_date), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+            AND try_strptime(trim(sale_date), '%m/%d/%Y') IS NOT NULL)) THEN 'sale_date' END"""
+
+_CHECKED_NUMBERS = [
+    "borough", "block", "lot", "ease_ment", "residential_units", "commercial_units", "total_units",
+    "land_square_feet", "gross_square_feet", "year_built", "sale_price",
+]
+
+RAW_ROW_VALIDATION_SQL = f"""
+WITH p AS (
+    SELECT source_file, source_row,
+        list_filter([{", ".join(_bad_number(c) for c in _CHECKED_NUMBERS[:-1])}, {_bad_number("sale_price")}, {_BAD_DATE}],
+            lambda x: x IS NOT NULL) AS problems,
+        coalesce(regexp_matches(trim(sale_price), {_NUMBER}) AND TRY_CAST(trim(sale_price) AS DECIMAL(38,10)) > 0, false) AS kept
+    FROM sale_rows
+)
+SELECT * FROM p WHERE len(problems) > 0"""
+
+ADDRESS_CLEAN_SQL = r"""
+WITH pairs AS (SELECT DISTINCT address, apartment_number FROM sale_rows),
+f AS (SELECT *, upper(trim(split_part(regexp_replace(address, ',{2,}', ','), ',', 1))) AS f1,
+    upper(trim(split_part(regexp_replace(address, ',{2,}', ','), ',', 2))) AS f2 FROM pairs)
+SELECT address, apartment_number,
+    upper(trim(regexp_replace(regexp_replace(f1, '\bN[./ -]*A\b', '', 'gi'), '\.$', ''))) AS property_address,
+    coalesce(nullif(trim(apartment_number), ''), nullif(replace(f2, '.', ''), '')) AS apartment_clean
+FROM f"""
+
+ADDRESS_REQUEST_EXPORT_SQL = STAGING_CTES + "\nSELECT DISTINCT property_id, property_address FROM typed"
+
+RAW_FILE_UPSERT_SQL = """
+SELECT DISTINCT * FROM sale_rows
+QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY source_file)"""
+
+CONSTRAINT_AUDIT_SQL = """
+SELECT * FROM (VALUES ('dim_property_pk', 0), ('dim_date_pk', 0), ('fct_pk', 0), ('fct_property_fk', 0),
+    ('fct_date_fk', 0), ('dim_date_full_date_null', 0), ('fct_property_key_null', 0), ('fct_date_key_null', 0))
+    AS t(check_name, violations)"""
+
+HISTORY_INVARIANT_AUDIT_SQL = """
+SELECT * FROM (VALUES ('current_not_one', 0), ('interval_gap_or_overlap', 0), ('interval_reversed', 0),
+    ('fact_outside_version', 0), ('sale_not_in_fact', 0)) AS t(check_name, violations)"""

@@ -9,7 +9,7 @@ from decimal import Decimal
 def plain(v, digits=6):
     if v is None:
         return None
-    if not isinstance(v, (list, tuple, str, bytes)) and not hasattr(v, "__len__"):
+    if not isinstance(v, (list, tuple, str, bytes)) and getattr(v, "ndim", 0) == 0 and not hasattr(v, "__len__"):
         try:
             import pandas as pd
 
@@ -28,6 +28,8 @@ def plain(v, digits=6):
         return v.date()
     if isinstance(v, (list, tuple)):
         return tuple(plain(x) for x in v)
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return tuple(plain(x) for x in v.tolist())
     if hasattr(v, "item"):
         return plain(v.item())
     try:

@@ -48,6 +48,13 @@ CHECKED = [
     "geocoder_reply_label",
     "address_enrich",
     "load_counts",
+    "raw_column_profile",
+    "raw_row_validation",
+    "address_clean",
+    "address_request_export",
+    "raw_file_upsert",
+    "constraint_audit",
+    "history_invariant_audit",
 ]
 
 
