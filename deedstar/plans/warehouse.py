@@ -31,6 +31,23 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: str | None
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_table(df: DataFrame, database: str, name: str, partition_by: str | None = None) -> DataFrame:
+    """Store a result as a catalog table in ``database``, creating the namespace if needed."""
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.saveAsTable(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{name}`")
+
+
+def insert_into(df: DataFrame, table: str) -> None:
+    """Insert ``df`` into an existing table, casting each column to the target's type by name."""
+    target = df.sparkSession.table(table).schema
+    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target.fields]).write.insertInto(table)
+
+
 def fact_for_storage(fact: DataFrame) -> DataFrame:
     """Fact columns plus the ``sale_year`` partition column, for year pruning."""
     return fact.select(*FACT_COLUMNS, (F.col("date_key") / F.lit(10000)).cast("int").alias("sale_year"))

@@ -127,3 +127,26 @@ def test_saved_output_absent_empty_and_appended(spark, scratch):
     append_saved(rows.limit(1), folder)
     back = sorted(map(tuple, read_saved(spark, folder).collect()), key=str)
     assert back == sorted([("1-1-1", None, "Missing Address")] * 2 + [("1-1-2", "", "X"), ("1-1-3", "A, B", "Y")], key=str)
+
+
+def test_header_blank_rows_union_and_inferred_scan(spark, scratch):
+    from deedstar.sources.csv_files import csv_scan_inferred, drop_blank_rows, header_normalize, union_by_position
+
+    df = spark.createDataFrame([("a", None), (None, None)], "`SALE\n  PRICE` string, `ZIP  CODE` string")
+    clean = drop_blank_rows(header_normalize(df))
+    assert clean.columns == ["SALE PRICE", "ZIP CODE"] and clean.count() == 1
+    other = spark.createDataFrame([("b", "c"), ("a", None)], "x string, y string")
+    assert union_by_position([clean, other]).count() == 3
+    path = os.path.join(scratch, "typed.csv")
+    with open(path, "w") as fh:
+        fh.write("property_id,n\n1-1-1,5\n")
+    assert dict(csv_scan_inferred(spark, path).dtypes)["n"] == "int"
+
+
+def test_catalog_table_and_typed_insert(spark, scratch):
+    from deedstar.plans.warehouse import insert_into, materialize_table
+
+    table = materialize_table(spark.createDataFrame([(1, "2024-01-01")], "k long, d string").selectExpr("k", "cast(d as date) d"), "mart_test", "dates")
+    insert_into(spark.createDataFrame([("2", "2024-02-01")], "k string, d string"), "mart_test.dates")
+    assert sorted(r.k for r in spark.table("mart_test.dates").collect()) == [1, 2]
+    assert table.schema["d"].dataType.typeName() == "date"
