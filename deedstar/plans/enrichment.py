@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstar.operators.enrich import address_enrich, pending_requests, retry_pending_requests
-from deedstar.session import reliable_checkpoint
+from deedstar.session import reliable_checkpoint, work_path
 from deedstar.sources.saved_output import append_in_batches, append_saved, read_saved
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def resume_enrichment(
     results = reliable_checkpoint(address_enrich(todo, replies))
     counts = results.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("property_id").alias("parcels")).first()
     saved_parcels = done.select("property_id").distinct().count()
-    batches = append_in_batches(results, saved, batch_rows)
+    batches = append_in_batches(results, saved, work_path(spark, "enrichment-batches"), batch_rows)
     report = ResumeReport(saved_parcels, counts["parcels"], counts["rows"], batches)
     log.info("enrichment resumed: %s", report)
     return report

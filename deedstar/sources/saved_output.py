@@ -40,19 +40,24 @@ def append_saved(df: DataFrame, folder: str) -> None:
     df.select(*ADDRESS_RESULT_COLUMNS).write.mode("append").options(**WRITE_OPTIONS).csv(folder)
 
 
-def append_in_batches(df: DataFrame, folder: str, batch_rows: int = 500, key: str = "property_id") -> int:
-    """Append ``df`` in batches of about ``batch_rows`` rows, one commit per batch.
+def append_in_batches(df: DataFrame, folder: str, staging: str, batch_rows: int = 500, key: str = "property_id") -> int:
+    """Append ``df`` to ``folder`` in batches of about ``batch_rows`` rows, one commit per batch.
 
     Rows are bucketed by a hash of ``key``, so all rows of a parcel are saved
-    together, and each bucket is a separate append: a run stopped part-way
-    keeps every finished batch.  ``df`` should be materialized, as each batch
-    reads it.  Returns the number of batches.
+    together.  The rows are first written once to ``staging`` as Parquet
+    partitioned by batch; each append then reads only its own partition, so
+    the total work stays linear in the rows.  A run stopped part-way keeps
+    every finished batch.  Returns the number of batches.
     """
+    spark = df.sparkSession
     rows = df.count()
     if rows == 0:
         return 0
     batches = max(1, -(-rows // batch_rows))
     bucketed = df.withColumn("_batch", F.pmod(F.xxhash64(F.col(key)), F.lit(batches)))
-    for b in range(batches):
-        append_saved(bucketed.where(F.col("_batch") == F.lit(b)).drop("_batch").coalesce(1), folder)
-    return batches
+    bucketed.repartition(batches, "_batch").write.mode("overwrite").partitionBy("_batch").parquet(staging)
+    written = spark.read.parquet(staging)
+    present = [r["_batch"] for r in written.select("_batch").distinct().orderBy("_batch").collect()]
+    for b in present:
+        append_saved(written.where(F.col("_batch") == F.lit(b)).drop("_batch").coalesce(1), folder)
+    return len(present)
