@@ -70,3 +70,45 @@ def test_warehouse_counts_and_publish(spark, small):
     assert published == {k: v for k, v in counts.items() if k != "stg_sales"}
     rerun = {r.table_name: r.row_count for r in jobs.star_build(spark, small).collect()}
     assert rerun == counts
+
+
+def test_workbook_new_parcels_brute_force(spark, small):
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    from deedstar.sources.workbooks import decode_workbook
+
+    def num(text):
+        try:
+            return Decimal(text.strip())
+        except (InvalidOperation, AttributeError):
+            return None
+
+    def rounded(text):
+        v = num(text) if text is not None else None
+        return None if v is None else int(v.quantize(Decimal(1), rounding=ROUND_HALF_UP))
+
+    def parcel(borough, block, lot):
+        return "-".join("" if p is None else str(p) for p in (rounded(borough), rounded(block), rounded(lot)))
+
+    known = set()
+    for r in read_table(spark, small, "sale_rows").select("borough", "block", "lot", "sale_price").collect():
+        if r.sale_price is not None and num(r.sale_price) is not None and num(r.sale_price) > 0:
+            known.add(parcel(r.borough, r.block, r.lot))
+    book = []
+    for f in read_table(spark, small, "workbook_files").collect():
+        if f.path.lower().endswith(".xlsx"):
+            _, rows = decode_workbook(bytes(f.content), f.path.rsplit("/", 1)[-1])
+            for v in rows:
+                price = num(v[19]) if v[19] is not None else None
+                if price is not None and price > 0:
+                    book.append((rounded(v[0]), parcel(v[0], v[4], v[5])))
+    expected = {}
+    for code, pid in book:
+        e = expected.setdefault(code, [set(), set(), 0])
+        e[0].add(pid)
+        if pid not in known:
+            e[1].add(pid)
+            e[2] += 1
+    got = {r.borough_code: (r.workbook_parcels, r.new_parcels, r.new_parcel_sales)
+           for r in jobs.workbook_new_parcels(spark, small).collect()}
+    assert got == {k: (len(v[0]), len(v[1]), v[2]) for k, v in expected.items()}
