@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedstar.functions.numbers import try_parse_number
+from deedstar.session import reliable_checkpoint
 
 SUMMARY_SIZE = 2000
 
@@ -49,13 +50,15 @@ def heavy_hitters(keys: DataFrame, share: float = 0.01, k: int = SUMMARY_SIZE) -
     plus the error bound reaches the share, so no key at the share is missed.
     """
     summaries = keys.select(F.col("key").cast("string")).mapInPandas(_fold(k), "key string, count long")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("estimated_rows"))
-    # Each partition reports its row count under a NULL key; their sum is a
-    # single row.
-    total = merged.where(F.col("key").isNull()).select(F.col("estimated_rows").alias("_n"))
-    flagged = merged.where(F.col("key").isNotNull()).crossJoin(F.broadcast(total))
-    threshold = F.lit(share) * F.col("_n") - F.col("_n") / F.lit(k + 1)
-    return flagged.where(F.col("estimated_rows") >= threshold).select("key", "estimated_rows")
+    merged = reliable_checkpoint(summaries.groupBy("key").agg(F.sum("count").alias("estimated_rows")))
+    # Each partition reports its row count under a NULL key; their sum is the
+    # total, a single number.
+    n = merged.where(F.col("key").isNull()).first()
+    total = int(n["estimated_rows"]) if n else 0
+    threshold = share * total - total / (k + 1)
+    return merged.where(F.col("key").isNotNull() & (F.col("estimated_rows") >= F.lit(threshold))).select(
+        "key", "estimated_rows"
+    )
 
 
 def sales_heavy_hitters(raw: DataFrame, share: float = 0.01) -> DataFrame:

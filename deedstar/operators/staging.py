@@ -66,16 +66,21 @@ def latest_lines(rows: DataFrame) -> DataFrame:
     """One row per sale_id: the row with the latest ``loaded_at``.
 
     Rows of the latest load that differ in any column stop the job with the
-    sale_id in the message.  Groups are single lines, so the window never
-    holds more than a line's reloads.
+    sale_id in the message, when any of them would be staged (a price above
+    zero); a line whose copies are all dropped by the price rule cannot make
+    staging ambiguous.  Groups are single lines, so the window never holds
+    more than a line's reloads.
     """
     content_cols = [c for c in rows.columns if c != "sale_id"]
     content = F.struct(*[F.col(c) for c in content_cols])
     latest = rows.withColumn("_latest", F.max("loaded_at").over(Window.partitionBy("sale_id"))).where(
         F.col("loaded_at") == F.col("_latest")
     )
-    grouped = latest.groupBy("sale_id").agg(F.min(content).alias("_lo"), F.max(content).alias("_hi"))
-    conflict = ~F.col("_lo").eqNullSafe(F.col("_hi"))
+    would_stage = F.coalesce(N.try_parse_number(F.col("sale_price")) > F.lit(0), F.lit(False))
+    grouped = latest.groupBy("sale_id").agg(
+        F.min(content).alias("_lo"), F.max(content).alias("_hi"), F.max(would_stage).alias("_staged")
+    )
+    conflict = ~F.col("_lo").eqNullSafe(F.col("_hi")) & F.col("_staged")
     checked = grouped.where(
         F.coalesce(
             F.when(conflict, F.raise_error(F.concat(F.lit("conflicting rows for sale_id "), F.col("sale_id")))).cast(
