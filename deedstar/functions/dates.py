@@ -54,8 +54,3 @@ def yes_no(cond: Column) -> Column:
 
 def in_calendar(d: Column, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> Column:
     return d.between(F.lit(start), F.lit(end))
-
-
-def month_index(d: Column) -> Column:
-    """Months since year 0, so consecutive months differ by one."""
-    return F.year(d) * F.lit(12) + F.month(d) - F.lit(1)

@@ -17,7 +17,6 @@ import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deedstar.operators import analytics as A
 from deedstar.operators import enrich as E

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedstar.functions.dates import month_index
 from deedstar.operators.quantiles import exact_median
 from deedstar.operators.segments import lag_across_segments
 from deedstar.schemas import MONEY_TOTAL

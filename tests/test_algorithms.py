@@ -4,7 +4,6 @@ import random
 import statistics
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from deedstar.operators.clusters import connected_components
 from deedstar.operators.quantiles import exact_median

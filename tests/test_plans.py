@@ -3,7 +3,6 @@
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from deedstar import jobs
 from deedstar.plans.incremental import fact_versions

@@ -6,7 +6,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from deedstar.schemas import RAW_COLUMNS
 from deedstar.sources.csv_files import MalformedExtractError, csv_bulk_load, load_extracts
