@@ -31,7 +31,7 @@ from deedstar.operators.lookup import address_lookup_corrected as lookup_one_lab
 from deedstar.operators.lookup import geocode_outcome_summary as outcome_summary
 from deedstar.operators.repeat_sales import repeat_sales_index as quarterly_index
 from deedstar.operators.sketches import sales_heavy_hitters as heavy_parcels
-from deedstar.operators.staging import CORRECTED, REFERENCE, address_clean as clean_addresses
+from deedstar.operators.staging import CORRECTED, ORIGINAL, address_clean as clean_addresses
 from deedstar.operators.staging import stage_sales as stage
 from deedstar.operators.staging import staging_rejects as rejects, sale_identity as identify_lines, typed_sales
 from deedstar.operators.valuation import evaluate_price_model, fit_price_model, model_rows
@@ -144,7 +144,7 @@ def late_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def address_request_export(spark: SparkSession, folder: str) -> DataFrame:
     """The geocoder's input list, written as CSV with a header and read back."""
-    typed = typed_sales(_raw(spark, folder), REFERENCE)
+    typed = typed_sales(_raw(spark, folder), ORIGINAL)
     pairs = typed.select("property_id", "property_address").distinct()
     out = work_path(spark, "address_requests")
     csv_sink(pairs, out)
@@ -184,7 +184,7 @@ def address_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Staging exactly as the original warehouse builds it, written and read back."""
-    return _written(stage(_raw(spark, folder), _results(spark, folder), REFERENCE), "stg_sales")
+    return _written(stage(_raw(spark, folder), _results(spark, folder), ORIGINAL), "stg_sales")
 
 
 def stage_sales_corrected(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,13 +196,13 @@ def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _written(rejects(_raw(spark, folder)), "stg_rejects")
 
 
-def _reference_star(spark: SparkSession, folder: str) -> Star:
-    return _star(spark, folder, REFERENCE)
+def _original_star(spark: SparkSession, folder: str) -> Star:
+    return _star(spark, folder, ORIGINAL)
 
 
 def dim_property(spark: SparkSession, folder: str) -> DataFrame:
     """The property history as the original warehouse builds it, written and read back."""
-    return _written(_reference_star(spark, folder).dim_property, "dim_property")
+    return _written(_original_star(spark, folder).dim_property, "dim_property")
 
 
 def dim_property_corrected(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,7 +211,7 @@ def dim_property_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact as the original warehouse loads it: one row per sale and version."""
-    fact = _reference_star(spark, folder).fact
+    fact = _original_star(spark, folder).fact
     return _written(fact_for_storage(fact), "fct_property_sales", "sale_year").drop("sale_year")
 
 

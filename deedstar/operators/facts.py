@@ -20,7 +20,7 @@ def _calendar_side(calendar: DataFrame) -> DataFrame:
     return F.broadcast(calendar.select("date_key", *CALENDAR_ATTRIBUTES))
 
 
-def fact_rows_reference(staged: DataFrame, dim: DataFrame, calendar: DataFrame) -> DataFrame:
+def fact_rows_original(staged: DataFrame, dim: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each staged sale joined to every version of its parcel and to the calendar.
 
     A sale of a parcel with v versions appears v times.  Rows without a date

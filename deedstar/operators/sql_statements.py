@@ -90,7 +90,7 @@ staged AS (
 )"""
 
 
-_REFERENCE_LINES = """
+_ORIGINAL_LINES = """
 lines AS (SELECT *, source_file || ':' || CAST(source_row AS VARCHAR) AS sale_id FROM sale_rows),
 lookup AS (SELECT DISTINCT property_id, standardized_address FROM address_results),"""
 
@@ -108,7 +108,7 @@ lookup AS (
     FROM address_results GROUP BY property_id
 ),"""
 
-STAGING_CTES = "WITH" + _REFERENCE_LINES + _staging("lines", "lookup", corrected=False)
+STAGING_CTES = "WITH" + _ORIGINAL_LINES + _staging("lines", "lookup", corrected=False)
 STAGING_CORRECTED_CTES = "WITH" + _CORRECTED_LINES + _staging("lines", "lookup", corrected=True)
 
 STAGE_SALES_SQL = STAGING_CTES + "\nSELECT * FROM staged"

@@ -1,6 +1,6 @@
 """Cleaning and typing raw sale lines into the staging table.
 
-Two modes exist.  ``reference`` reproduces the original warehouse rules
+Two modes exist.  ``original`` reproduces the original warehouse rules
 exactly, including ones that corrupt data.  ``corrected`` fixes them: one
 label per parcel, exact ZIP codes, bare borough codes decoded, and reloaded
 copies of a line collapsed to its latest load.
@@ -17,7 +17,7 @@ from deedstar.functions import text as X
 from deedstar.operators.lookup import address_lookup, address_lookup_corrected
 from deedstar.schemas import STAGING_COLUMNS
 
-REFERENCE = "reference"
+ORIGINAL = "original"
 CORRECTED = "corrected"
 
 # Borough names in code order: code 1 is Manhattan, 5 Staten Island.
@@ -25,8 +25,8 @@ BOROUGH_NAMES = ["Manhattan", "Bronx", "Brooklyn", "Queens", "Staten Island"]
 
 
 def _check_mode(mode: str) -> bool:
-    if mode not in (REFERENCE, CORRECTED):
-        raise ValueError(f"mode must be {REFERENCE!r} or {CORRECTED!r}, not {mode!r}")
+    if mode not in (ORIGINAL, CORRECTED):
+        raise ValueError(f"mode must be {ORIGINAL!r} or {CORRECTED!r}, not {mode!r}")
     return mode == CORRECTED
 
 
@@ -97,7 +97,7 @@ def positive_price(c: Column | None = None) -> Column:
     return N.parse_number(F.col("sale_price") if c is None else c) > F.lit(0)
 
 
-def typed_sales(raw: DataFrame, mode: str = REFERENCE, collapse_reloads: bool = True) -> DataFrame:
+def typed_sales(raw: DataFrame, mode: str = ORIGINAL, collapse_reloads: bool = True) -> DataFrame:
     """Kept raw lines cleaned and typed, without the address label.
 
     In corrected mode reloaded copies of a line are collapsed first, unless
@@ -147,10 +147,10 @@ def typed_sales(raw: DataFrame, mode: str = REFERENCE, collapse_reloads: bool =
     )
 
 
-def stage_sales(raw: DataFrame, results: DataFrame, mode: str = REFERENCE, collapse_reloads: bool = True) -> DataFrame:
+def stage_sales(raw: DataFrame, results: DataFrame, mode: str = ORIGINAL, collapse_reloads: bool = True) -> DataFrame:
     """The 25-column staging table (sale_id and the 24 typed columns).
 
-    ``results`` are saved enrichment rows.  In reference mode every distinct
+    ``results`` are saved enrichment rows.  In original mode every distinct
     label of a parcel gives its own staged row; in corrected mode each line
     gives exactly one row and failure texts become NULL.  The lookup is joined
     on property_id without a hint: it grows with the data, so the planner

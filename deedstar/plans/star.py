@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedstar.operators.calendar import dim_date
-from deedstar.operators.facts import fact_columns, fact_rows_corrected, fact_rows_reference, with_sale_keys
+from deedstar.operators.facts import fact_columns, fact_rows_corrected, fact_rows_original, with_sale_keys
 from deedstar.operators.history import build_history, dated, dim_columns
-from deedstar.operators.staging import CORRECTED, REFERENCE, stage_sales
+from deedstar.operators.staging import CORRECTED, ORIGINAL, stage_sales
 from deedstar.session import reliable_checkpoint
 
 
@@ -39,7 +39,7 @@ def build_star_from_staged(staged: DataFrame, mode: str = CORRECTED) -> Star:
         rows = fact_rows_corrected(staged, history, calendar)
     else:
         history = build_history(staged)
-        rows = fact_rows_reference(staged, history.dim, calendar)
+        rows = fact_rows_original(staged, history.dim, calendar)
     return Star(staged, dim_columns(history.dim), calendar, with_sale_keys(rows))
 
 
@@ -49,7 +49,7 @@ def build_star(raw: DataFrame, results: DataFrame, mode: str = CORRECTED) -> Sta
     Staging is materialized once in the checkpoint folder and read by both the
     history and the fact.
     """
-    if mode not in (REFERENCE, CORRECTED):
+    if mode not in (ORIGINAL, CORRECTED):
         raise ValueError(f"unknown mode {mode!r}")
     staged = reliable_checkpoint(stage_sales(raw, results, mode))
     return build_star_from_staged(staged, mode)

@@ -61,7 +61,7 @@ def _no_results(spark):
 @pytest.mark.parametrize(
     "mode,zips,boroughs",
     [
-        ("reference", ["10001", "1001", "103", ""], ["Manhattan", None, None]),
+        ("original", ["10001", "1001", "103", ""], ["Manhattan", None, None]),
         ("corrected", ["10001", "10010", "10300", "0"], ["Manhattan", "Manhattan", None]),
     ],
 )

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deedstar.operators.calendar import dim_date
-from deedstar.operators.facts import fact_rows_corrected, fact_rows_reference
+from deedstar.operators.facts import fact_rows_corrected, fact_rows_original
 from deedstar.operators.history import build_history
 from deedstar.operators.keys import dense_keys
 from deedstar.schemas import STAGING_SCHEMA
@@ -52,7 +52,7 @@ def test_fact_modes(spark):
     staged = _staged(spark, SALES)
     history = build_history(staged)
     cal = dim_date(spark)
-    ref = fact_rows_reference(staged, history.dim, cal)
+    ref = fact_rows_original(staged, history.dim, cal)
     cor = fact_rows_corrected(staged, history, cal)
     assert ref.count() == 15 and ref.agg(F.sum("sale_price")).first()[0] == 3615000
     assert cor.count() == 5 and cor.agg(F.sum("sale_price")).first()[0] == 1205000
