@@ -13,16 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedstar.session import reliable_checkpoint, shuffle_partitions
+from deedstar.session import reliable_checkpoint
 
 _POSITION_BITS = 33
 
 
 def dense_keys(df: DataFrame, order: list[Column], key_name: str, partitions: int | None = None) -> DataFrame:
     """Add ``key_name`` numbering rows 1..n in ``order``; ties get distinct keys."""
-    spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may merge adjacent range
+    # partitions to a sensible size; merged partitions stay in key order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     fixed = reliable_checkpoint(ranged)
     # The id's upper bits are the partition index, the lower ones the row's
     # position within its partition; on checkpointed data both are stable.

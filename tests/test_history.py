@@ -84,6 +84,9 @@ def test_dense_keys_equal_a_global_row_number(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") % 37).cast("string").alias("a"), (F.col("id") * 7919 % 1000).alias("b"), "id"
     )
-    keyed = dense_keys(df.repartition(7), [F.col("a"), F.col("b"), F.col("id")], "k", partitions=5)
     expected = df.withColumn("k", F.row_number().over(Window.orderBy("a", "b", "id")))
-    assert sorted(map(tuple, keyed.select("id", "k").collect())) == sorted(map(tuple, expected.select("id", "k").collect()))
+    for partitions in (5, None):
+        keyed = dense_keys(df.repartition(7), [F.col("a"), F.col("b"), F.col("id")], "k", partitions=partitions)
+        assert sorted(map(tuple, keyed.select("id", "k").collect())) == sorted(
+            map(tuple, expected.select("id", "k").collect())
+        )
