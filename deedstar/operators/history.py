@@ -56,17 +56,25 @@ def _in_day_order() -> list:
     ]
 
 
-def build_history(staged: DataFrame, tracked: list[str] = TRACKED_COLUMNS) -> History:
-    """Versions of every parcel in ``staged``, keyed 1..n by (parcel, version order)."""
+def sales_in_day_order(staged: DataFrame, tracked: list[str] = TRACKED_COLUMNS) -> DataFrame:
+    """Sales numbered within their (parcel, day) group, flagged where a tracked value changes.
+
+    The window is partitioned by parcel and day, never by parcel alone.
+    """
     carried = [c for c in CARRIED_COLUMNS if c not in tracked]
     cols = ["property_id", "sale_id", "sale_date", *dict.fromkeys(tracked + carried + ["standardized_address"])]
     rows = with_group_key(staged.select(*cols))
     t = F.struct(*[F.col(c) for c in tracked])
-
     in_day = Window.partitionBy(*GROUP_KEY).orderBy(*_in_day_order())
     rows = rows.withColumn("_rn", F.row_number().over(in_day)).withColumn("_prev_t", F.lag(t).over(in_day))
     changed_in_day = (F.col("_rn") > 1) & ~same_values(t, F.col("_prev_t"), tracked)
-    rows = rows.withColumn("_changed_in_day", changed_in_day)
+    return rows.withColumn("_changed_in_day", changed_in_day)
+
+
+def build_history(staged: DataFrame, tracked: list[str] = TRACKED_COLUMNS) -> History:
+    """Versions of every parcel in ``staged``, keyed 1..n by (parcel, version order)."""
+    rows = sales_in_day_order(staged, tracked)
+    t = F.struct(*[F.col(c) for c in tracked])
 
     groups = rows.groupBy(*GROUP_KEY).agg(
         F.min_by(t, F.col("_rn")).alias("_first_t"),
