@@ -420,3 +420,11 @@ def price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_undervalued_properties(spark: SparkSession, folder: str) -> DataFrame:
     return undervalued_sales(_price_model(spark, folder), _staged(spark, folder))
+
+
+def borough_market_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return A.borough_market_summary(corrected_star(spark, folder).fact_rows)
+
+
+def geocode_attempt_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return E.geocode_attempt_profile(read_table(spark, folder, "geocoder_replies"))

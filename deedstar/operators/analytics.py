@@ -318,3 +318,22 @@ def address_standardization_report(staged: DataFrame) -> DataFrame:
     return staged.groupBy("borough_name", status.alias("status")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("property_id").alias("parcels")
     )
+
+
+def borough_market_summary(fact_rows: DataFrame) -> DataFrame:
+    """One row per borough for a dashboard landing page.
+
+    Market sales and their exact median price, parcels with a market sale,
+    and the share of recorded sales below the market threshold.
+    """
+    market = F.col("is_valid_market_sale") == 1
+    per = fact_rows.groupBy("borough_name").agg(
+        F.count_if(market).alias("market_sales"),
+        F.count_distinct(F.when(market, F.col("property_id"))).alias("parcels"),
+        (F.count_if(~market).cast("double") / F.count(F.lit(1)).cast("double")).alias("non_market_share"),
+    )
+    medians = exact_median(fact_rows.where(market), ["borough_name"], "sale_price", "median_price")
+    # One row per borough on each side.
+    return per.join(F.broadcast(medians), _ns(per, medians, ["borough_name"]), "left").select(
+        per["borough_name"], "market_sales", "median_price", "parcels", "non_market_share"
+    )

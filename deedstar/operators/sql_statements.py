@@ -583,3 +583,32 @@ SELECT * FROM (VALUES ('dim_property_pk', 0), ('dim_date_pk', 0), ('fct_pk', 0),
 HISTORY_INVARIANT_AUDIT_SQL = """
 SELECT * FROM (VALUES ('current_not_one', 0), ('interval_gap_or_overlap', 0), ('interval_reversed', 0),
     ('fact_outside_version', 0), ('sale_not_in_fact', 0)) AS t(check_name, violations)"""
+
+BOROUGH_MARKET_SUMMARY_SQL = (
+    CORRECTED_FACT_CTES
+    + """
+SELECT borough_name, count(*) FILTER (WHERE is_valid_market_sale = 1) AS market_sales,
+    median(CAST(sale_price AS DOUBLE)) FILTER (WHERE is_valid_market_sale = 1) AS median_price,
+    count(DISTINCT property_id) FILTER (WHERE is_valid_market_sale = 1) AS parcels,
+    CAST(count(*) FILTER (WHERE is_valid_market_sale = 0) AS DOUBLE) / count(*) AS non_market_share
+FROM fact GROUP BY borough_name"""
+)
+
+GEOCODE_ATTEMPT_PROFILE_SQL = (
+    "WITH labelled AS ("
+    + GEOCODER_REPLY_LABEL_SQL
+    + """ ),
+attempts AS (SELECT DISTINCT r.request_text, r.attempt, r.status, r.body, l.outcome
+    FROM geocoder_replies r JOIN (SELECT DISTINCT * FROM labelled) l
+      ON r.request_text = l.request_text AND r.attempt = l.attempt AND r.status = l.status),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY request_text ORDER BY attempt, status, body) AS n FROM attempts),
+per AS (SELECT request_text,
+        min(n) FILTER (WHERE status NOT IN (429, 500, 502, 503, 504)) AS attempts_used,
+        arg_min(outcome, n) FILTER (WHERE status NOT IN (429, 500, 502, 503, 504)) AS outcome
+    FROM firsts WHERE n <= 4 GROUP BY request_text)
+SELECT CAST(attempts_used AS INTEGER) AS attempts_used,
+    CASE WHEN attempts_used IS NULL OR outcome = 'API Request Error' THEN 'error'
+         WHEN outcome = 'Address Not Found in NYC' THEN 'not_found' ELSE 'label' END AS outcome_class,
+    count(*) AS texts
+FROM per GROUP BY ALL"""
+)

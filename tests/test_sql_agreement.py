@@ -55,6 +55,8 @@ CHECKED = [
     "raw_file_upsert",
     "constraint_audit",
     "history_invariant_audit",
+    "borough_market_summary",
+    "geocode_attempt_profile",
 ]
 
 
