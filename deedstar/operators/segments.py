@@ -5,7 +5,10 @@ parcel holding a large share of all sales would then be sorted by a single
 core.  Here rows are first windowed within (key, segment) groups, where a
 segment is a sort-order prefix such as the sale date, and the groups are
 stitched together through a small per-group table: one row per segment, so
-a hot key contributes only its number of distinct segments.
+a hot key contributes only its number of distinct segments.  With the sale
+date as the segment that number is bounded by the calendar (a parcel has at
+most one segment per day, about 11,000 over thirty years), not by the
+volume of sales.
 """
 
 from __future__ import annotations
