@@ -46,13 +46,13 @@ def with_group_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_undated", d.isNull()).withColumn("_day", F.coalesce(d, F.lit(_UNDATED_DAY)))
 
 
-def _in_day_order() -> list:
+def _in_day_order(attributes: list[str]) -> list:
     # Sale order within a day, then every copied attribute so that equal
     # keys still have one consistent order.
     return [
         F.col("sale_id").asc_nulls_last(),
         F.col("standardized_address").asc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in TRACKED_COLUMNS + CARRIED_COLUMNS],
+        *[F.col(c).asc_nulls_first() for c in attributes],
     ]
 
 
@@ -65,7 +65,7 @@ def sales_in_day_order(staged: DataFrame, tracked: list[str] = TRACKED_COLUMNS)
     cols = ["property_id", "sale_id", "sale_date", *dict.fromkeys(tracked + carried + ["standardized_address"])]
     rows = with_group_key(staged.select(*cols))
     t = F.struct(*[F.col(c) for c in tracked])
-    in_day = Window.partitionBy(*GROUP_KEY).orderBy(*_in_day_order())
+    in_day = Window.partitionBy(*GROUP_KEY).orderBy(*_in_day_order(tracked + carried))
     rows = rows.withColumn("_rn", F.row_number().over(in_day)).withColumn("_prev_t", F.lag(t).over(in_day))
     changed_in_day = (F.col("_rn") > 1) & ~same_values(t, F.col("_prev_t"), tracked)
     return rows.withColumn("_changed_in_day", changed_in_day)
@@ -76,11 +76,17 @@ def build_history(staged: DataFrame, tracked: list[str] = TRACKED_COLUMNS) -> Hi
     rows = sales_in_day_order(staged, tracked)
     t = F.struct(*[F.col(c) for c in tracked])
 
+    # One row per (parcel, day): the day's first and last tracked values and
+    # its last in-day change.  Same partitioning as the window, so no shuffle.
     groups = rows.groupBy(*GROUP_KEY).agg(
         F.min_by(t, F.col("_rn")).alias("_first_t"),
         F.max_by(t, F.col("_rn")).alias("_last_t"),
         F.max(F.when(F.col("_changed_in_day"), F.col("_rn"))).alias("_last_in_day_change"),
     )
+    # Across a parcel's days (at most one row per calendar day): does the
+    # day's first sale differ from the previous day's last, which sale is the
+    # day's last opening, when does the next version open, and which version
+    # is valid at the end of the day.
     across = Window.partitionBy("property_id").orderBy("_undated", "_day")
     groups = groups.withColumn("_grn", F.row_number().over(across)).withColumn(
         "_prev_last_t", F.lag("_last_t").over(across)
@@ -105,6 +111,9 @@ def build_history(staged: DataFrame, tracked: list[str] = TRACKED_COLUMNS) -> Hi
     )
     groups = reliable_checkpoint(groups)
 
+    # Versions are opened by in-day changes, or by a day's first sale when it
+    # differs from the day before.  A version ends where the next one opens:
+    # later the same day (an empty interval), or on the next opening day.
     candidates = rows.where((F.col("_rn") == 1) | F.col("_changed_in_day"))
     versions = candidates.join(groups.select(*GROUP_KEY, "_first_opens", "_last_change_rn", "_next_open_day"), GROUP_KEY)
     versions = versions.where((F.col("_rn") > 1) | F.col("_first_opens"))
