@@ -11,6 +11,7 @@ from deedstar.operators.sketches import heavy_hitters
 
 
 def test_exact_median_with_a_hot_group(spark):
+    # Random values made up for the test; one group holds most rows.
     rng = random.Random(3)
     rows = [("hot", rng.randint(1, 500)) for _ in range(30000)]
     rows += [(f"g{i % 40}", rng.randint(1, 10**6)) for i in range(3001)]

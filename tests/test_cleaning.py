@@ -11,6 +11,7 @@ from deedstar.operators.calendar import dim_date
 from deedstar.operators.staging import stage_sales, staging_rejects
 from deedstar.schemas import ADDRESS_RESULT_SCHEMA, RAW_COLUMNS, SALE_ROWS_SCHEMA
 
+# Raw addresses and apartments made up for the test, with their cleaned forms.
 ADDRESS_CASES = [
     ("12 elm st.,, 4.b", None, "12 ELM ST", "4B"),
     ("12 ELM ST, 2F,, REAR", " ", "12 ELM ST", "2F"),
@@ -37,6 +38,7 @@ def test_address_rules(spark):
 
 
 def _raw_row(**values):
+    """An extract row made up for the test."""
     base = {c: None for c in RAW_COLUMNS}
     base.update(
         borough="1.0", block="412.0", lot="17.0", sale_price="950000.0", sale_date="2024-03-05",

@@ -26,6 +26,7 @@ def _staged(spark, rows):
     return spark.createDataFrame(full, STAGING_SCHEMA)
 
 
+# One parcel's sales, made up for the test.
 SALES = [
     (1, D(2024, 1, 10), "A1", "10001", 100000),
     (2, D(2024, 2, 10), "A1", "10002", 200000),

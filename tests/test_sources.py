@@ -20,6 +20,7 @@ def _line(values):
 
 
 def test_csv_by_position_keeps_empty_and_null(spark, scratch):
+    # Extract lines made up for the test.
     row = ["1.0", '""', "", '" padded "'] + ["x"] * 17
     other_header = ",".join(f"C{i}" for i in range(21))
     with open(os.path.join(scratch, "a.csv"), "w") as fh:
@@ -34,6 +35,7 @@ def test_csv_by_position_keeps_empty_and_null(spark, scratch):
 
 
 def test_malformed_file_stops_after_earlier_files(spark, scratch):
+    # The short line in b.csv is deliberately malformed, made up for the test.
     good = ["1.0"] + ["x"] * 20
     with open(os.path.join(scratch, "a.csv"), "w") as fh:
         fh.write(HEADER + "\n" + _line(good) + "\n")
@@ -93,6 +95,7 @@ def _xlsx(sheets):
 
 
 def _sheet():
+    # A borough sheet made up for the test: preamble, header with newlines, data, a blank row.
     preamble = [[("s", "Rolling sales")]] + [[] for _ in range(5)]
     header = [("s", f"COL\n  {i}") for i in range(21)]
     data = [("n", "4"), ("s", "AREA 7"), None] + [("i", "x")] * 16 + [("n", "950000"), ("d", "45356")]
