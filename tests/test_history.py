@@ -91,3 +91,22 @@ def test_dense_keys_equal_a_global_row_number(spark):
         assert sorted(map(tuple, keyed.select("id", "k").collect())) == sorted(
             map(tuple, expected.select("id", "k").collect())
         )
+
+
+def test_keys_do_not_depend_on_shuffle_partitions(spark, small):
+    from deedstar.jobs import _raw, _results
+    from deedstar.plans.star import build_star
+
+    def keys():
+        star = build_star(_raw(spark, small).repartition(5), _results(spark, small))
+        return {(r.sale_id, r.sale_key, r.property_key) for r in star.fact.collect()}
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        first = keys()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        second = keys()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert first == second
