@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedstar.llm import contamination, language, mixing, privacy, repetition, sharding, simhash, token_counts, toxicity
+from deedstar.llm import contamination, language, mixing, perplexity, privacy, repetition, sharding, simhash, token_counts, toxicity
 from deedstar.llm.texts import fold_of
 from deedstar.session import read_table
 
@@ -87,3 +87,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in training documents."""
     items = benchmark_items(read_table(spark, folder, "benchmark"))
     return contamination.find_leaks(read_table(spark, folder, "documents"), items)
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model learned from six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = fold_of("doc_id", 7) == 2
+    model = perplexity.train_pairs(docs.where(~held_out))
+    scored = perplexity.score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
