@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedstar.llm.texts import letters_only, limit_batches
+from deedstar.llm.texts import limit_batches, plain_text
 
 K1, B = 1.2, 0.75
 MIN_SCORE = 0.6
@@ -54,7 +54,7 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[object, str, str]]):
         self.ids, self.questions, self.answers = [], [], []
         for item_id, question, answer in items:
-            words = letters_only((question or "").encode()).split(), letters_only((answer or "").encode()).split()
+            words = plain_text((question or "").encode()).split(), plain_text((answer or "").encode()).split()
             if words[0] or words[1]:
                 self.ids.append(item_id)
                 self.questions.append(words[0])
@@ -132,7 +132,7 @@ class BenchmarkIndex:
 
     def leaks(self, text: bytes) -> dict[int, tuple[float, float]]:
         """Items found in a text, with the best score and overlap of its passages."""
-        words = letters_only(text).split()
+        words = plain_text(text).split()
         if not words or not self.ids:
             return {}
         get, unknown = self.terms.get, len(self.terms)

@@ -186,27 +186,27 @@ class PairScorer:
                 found[rows] = np.where(known[at] == distinct[rows], self.pair_counts[part][at], 0)
         return found[where]
 
-    def score(self, texts: list[bytes]) -> list[np.ndarray]:
-        """For each text: words with its end, known ones, base score and model score."""
-        model = self.model
-        keys = model.pairs(texts)
+    def chances(self, keys: np.ndarray) -> np.ndarray:
+        """The probability of the word of each pair after its context."""
         context, word = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(2**32 - 1)).astype(np.int64)
-        counts = model.of_words(self.word_counts, word)
-        base = np.log10((counts + 1) / (model.train_tokens + model.n_words + 1))
-
-        seen_after = model.of_words(self.contexts, word)[:, 4]
+        seen_after = self.model.of_words(self.contexts, word)[:, 4]
         lower = np.maximum(seen_after - self.word_discounts[np.minimum(seen_after, 3).astype(int)], 0)
         lower = lower / max(self.n_pairs, 1.0) + self.unseen
-        total, *followers = model.of_words(self.contexts, context)[:, :4].T
+        total, *followers = self.model.of_words(self.contexts, context)[:, :4].T
         pair = self.count_pairs(keys)
         taken = np.maximum(pair - self.pair_discounts[np.minimum(pair, 3).astype(int)], 0)
         freed = np.stack(followers, axis=1) @ self.pair_discounts[1:]
-        chance = np.where(total > 0, (taken + freed * lower) / np.maximum(total, 1), lower)
+        return np.where(total > 0, (taken + freed * lower) / np.maximum(total, 1), lower)
 
+    def score(self, texts: list[bytes]) -> list[np.ndarray]:
+        """For each text: words with its end, known ones, base score and model score."""
+        keys = self.model.pairs(texts)
+        counts = self.model.of_words(self.word_counts, (keys & np.uint64(2**32 - 1)).astype(np.int64))
+        base = np.log10((counts + 1) / (self.model.train_tokens + self.model.n_words + 1))
         lengths = np.array([len(t.split()) + 1 for t in texts])
         starts = np.cumsum(lengths) - lengths
-        sums = [np.add.reduceat(v, starts) for v in ((counts > 0).astype(np.int64), base, np.log10(chance))]
-        return [lengths, *sums]
+        each = ((counts > 0).astype(np.int64), base, np.log10(self.chances(keys)))
+        return [lengths, *(np.add.reduceat(v, starts) for v in each)]
 
 
 def _summed_blobs(

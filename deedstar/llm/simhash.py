@@ -6,7 +6,8 @@ point on a grid.  Changing one bit moves the point by one step, so fingerprints
 that differ in at most ``2 r`` bits have points at most ``2 r`` steps apart
 (Manhattan distance), and then some grid point lies within ``r`` steps of both.
 Every fingerprint is sent to all grid points within ``r`` steps; those that meet
-no other fingerprint there have no partner and are done.
+no other fingerprint there have no partner and are done.  The rest are tried
+once more on a second grid with other segments, which few pass by chance.
 
 The remaining ones are verified exactly in the same way, one level deeper: two
 fingerprints differ in at most ``2 r`` bits exactly if some 64-bit value differs
@@ -30,6 +31,9 @@ SHINGLE_WORDS = 3
 HASH_SEED = 42
 MAX_DISTANCE = 2
 SEGMENT_BITS = 4
+# Two ways to cut 64 bits into 16 segments: neighboring bits, and every 16th bit.
+ADJACENT_BITS = [0xF << i for i in range(0, 64, SEGMENT_BITS)]
+SPREAD_BITS = [0x0001_0001_0001_0001 << i for i in range(16)]
 _SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -61,12 +65,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return map_texts(docs, lambda texts: [[fingerprint(t, shingle_words) for t in texts]], "simhash long")
 
 
-def grid_point(bits: Column) -> Column:
-    """The counts of set bits in the 16 segments of 4 bits, one hexadecimal digit each."""
+def grid_point(bits: Column, segments: list[int]) -> Column:
+    """The counts of set bits in 16 segments, given as masks of 4 bits, one hexadecimal digit each."""
     point = F.lit(0).cast("long")
-    for i in range(0, 64, SEGMENT_BITS):
-        ones = F.bit_count(F.shiftrightunsigned(bits, i).bitwiseAND(F.lit(2**SEGMENT_BITS - 1)))
-        point = point.bitwiseOR(F.shiftleft(ones.cast("long"), i))
+    for i, mask in enumerate(segments):
+        ones = F.bit_count(bits.bitwiseAND(F.lit(mask - (mask >> 63 << 64)).cast("long")))
+        point = point.bitwiseOR(F.shiftleft(ones.cast("long"), SEGMENT_BITS * i))
     return point
 
 
@@ -85,6 +89,16 @@ def bit_flips(bits: Column) -> Column:
     return F.array(bits, *[bits.bitwiseXOR(F.shiftleft(F.lit(1).cast("long"), i)) for i in range(64)])
 
 
+def _meeting_on_grid(distinct: DataFrame, segments: list[int], steps: int) -> DataFrame:
+    """The fingerprints that meet another one within ``steps`` of both their grid points."""
+    cells = distinct.select("simhash", grid_point(F.col("simhash"), segments).alias("cell"))
+    for _ in range(steps):
+        cells = cells.select("simhash", F.explode(grid_steps(F.col("cell"))).alias("cell"))
+    shared = cells.groupBy("cell").agg(F.min("simhash").alias("lo"), F.max("simhash").alias("hi"))
+    shared = shared.where(F.col("lo") != F.col("hi")).select("cell")
+    return reliable_checkpoint(cells.join(shared, "cell", "left_semi").select("simhash").distinct())
+
+
 def linked_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links (src, dst) that connect all values of ``simhash`` at ``max_distance`` or fewer differing bits.
 
@@ -93,12 +107,9 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -
     """
     if max_distance % 2 or max_distance < 0:
         raise ValueError("max_distance must be an even number")
-    cells = distinct.select("simhash", grid_point(F.col("simhash")).alias("cell"))
-    for _ in range(max_distance // 2):
-        cells = cells.select("simhash", F.explode(grid_steps(F.col("cell"))).alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("simhash").alias("lo"), F.max("simhash").alias("hi"))
-    shared = shared.where(F.col("lo") != F.col("hi")).select("cell")
-    candidates = reliable_checkpoint(cells.join(shared, "cell", "left_semi").select("simhash").distinct())
+    candidates = distinct.select("simhash")
+    for segments in (ADJACENT_BITS, SPREAD_BITS):
+        candidates = _meeting_on_grid(candidates, segments, max_distance // 2)
     meeting = candidates.select("simhash", F.col("simhash").alias("value"))
     for _ in range(max_distance // 2):
         meeting = meeting.select("simhash", F.explode(bit_flips(F.col("value"))).alias("value"))

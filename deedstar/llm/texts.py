@@ -14,14 +14,18 @@ from deedstar.session import reliable_checkpoint
 # are kept well below Spark's default of 10,000 rows.
 BATCH_ROWS = 500
 
-# ASCII characters that are neither letters nor white space.
-NOT_LETTERS = bytes(c for c in range(33, 127) if not chr(c).isalpha())
+PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _CONTROL_TO_SPACE = bytes(32 if c < 33 else c for c in range(256))
 
 
+def plain_text(text: bytes, without: bytes = PUNCTUATION) -> bytes:
+    """Lower-case the text and remove some ASCII characters; white space becomes blanks."""
+    return text.decode("utf-8", "replace").lower().encode().translate(_CONTROL_TO_SPACE, without)
+
+
 def letters_only(text: bytes) -> bytes:
     """Lower-case the text and remove ASCII digits and punctuation; white space becomes blanks."""
-    return text.decode("utf-8", "replace").lower().encode().translate(_CONTROL_TO_SPACE, NOT_LETTERS)
+    return plain_text(text, PUNCTUATION + b"0123456789")
 
 
 def map_texts(docs: DataFrame, compute: Callable[[list[bytes]], list], columns: str) -> DataFrame:
