@@ -27,8 +27,8 @@ MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 MIN_DOCUMENT_SHARE = 0.01
 MIN_RELATIVE_SHARE = 0.25
 # Labelled rows and characters that training reads at most.
-SAMPLE_ROWS = 8_000
-SAMPLE_CHARS = 40_000_000
+SAMPLE_ROWS = 5_000
+SAMPLE_CHARS = 20_000_000
 BLOCK_BYTES = 1 << 20
 
 UNDETERMINED = "und"
@@ -48,6 +48,16 @@ def grams(block: bytes) -> np.ndarray:
     return codes
 
 
+def document_frequencies(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of some texts in order, and how many of the texts have each."""
+    codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for start in range(0, len(texts), 250):
+        new, seen = np.unique(np.concatenate([np.unique(grams(t)) for t in texts[start : start + 250]]), return_counts=True)
+        codes, where = np.unique(np.concatenate([codes, new]), return_inverse=True)
+        counts = np.bincount(where, np.concatenate([counts, seen]), len(codes)).astype(np.int64)
+    return codes, counts
+
+
 def slots(codes: np.ndarray, multiplier: int) -> np.ndarray:
     return (codes * np.uint64(multiplier)) >> np.uint64(64 - SLOT_BITS)
 
@@ -90,21 +100,18 @@ def train_filters(docs: DataFrame, labels: DataFrame) -> LanguageFilters | None:
     no known n-gram get the most common one.
     """
     sample = labelled_sample(docs, labels.where(F.col("lang").isNotNull()), SAMPLE_ROWS, SAMPLE_CHARS)
-    documents: dict[str, int] = defaultdict(int)
-    parts: dict[str, list[np.ndarray]] = defaultdict(list)
+    texts: dict[str, list[bytes]] = defaultdict(list)
     for row in sample.select("lang", "text").toLocalIterator():
-        documents[row.lang] += 1
-        clean = b" " + b" ".join(letters_only((row.text or "").encode()).split()) + b" "
-        parts[row.lang].append(np.unique(grams(clean)))
-    if not documents:
+        texts[row.lang].append(b" " + b" ".join(letters_only((row.text or "").encode()).split()) + b" ")
+    if not texts:
         return None
-    languages = sorted(documents, key=lambda name: (-documents[name], name))
+    languages = sorted(texts, key=lambda name: (-len(texts[name]), name))
     if len(languages) > 64:
         raise ValueError(f"at most 64 languages fit into a mask, the labels have {len(languages)}")
     shares = []
     for name in languages:
-        codes, count = np.unique(np.concatenate(parts.pop(name)), return_counts=True)
-        shares.append((codes, count / documents[name]))
+        codes, seen = document_frequencies(texts[name])
+        shares.append((codes, seen / len(texts[name])))
     every, where = np.unique(np.concatenate([codes for codes, _ in shares]), return_inverse=True)
     largest = np.zeros(len(every))
     np.maximum.at(largest, where, np.concatenate([share for _, share in shares]))

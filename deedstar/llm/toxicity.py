@@ -22,12 +22,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedstar.llm.language import GRAM_BYTES, grams
+from deedstar.llm.language import GRAM_BYTES, document_frequencies, grams
 from deedstar.llm.texts import labelled_sample, letters_only, limit_batches, map_texts
 
 # Labelled rows and characters that training reads at most.
-SAMPLE_ROWS = 15_000
-SAMPLE_CHARS = 60_000_000
+SAMPLE_ROWS = 6_000
+SAMPLE_CHARS = 24_000_000
 PHRASE = bytes(range(128, 192))
 ORDINARY_BYTES = 32 << 10
 TOXIC_BYTES = 16 << 10
@@ -101,12 +101,8 @@ class ToxicityModel:
 
 def _shared_stretches(toxic: list[bytes], ordinary: list[bytes]) -> Counter:
     """Stretches of toxic texts whose n-grams are typical of toxic documents, with how often they occur."""
-
-    def frequencies(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(np.concatenate([np.unique(grams(t)) for t in texts]), return_counts=True)
-
-    codes, seen = frequencies(toxic)
-    other_codes, other_seen = frequencies(ordinary)
+    codes, seen = document_frequencies(toxic)
+    other_codes, other_seen = document_frequencies(ordinary)
     at = np.minimum(np.searchsorted(other_codes, codes), len(other_codes) - 1)
     expected = (np.where(other_codes[at] == codes, other_seen[at], 0) + 0.5) * len(toxic) / len(ordinary)
     typical = codes[(seen >= MIN_RATIO * expected) & (seen - expected >= MIN_DEVIATIONS * np.sqrt(expected))
@@ -150,7 +146,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     filling = b" ".join(w for w, _ in reversed(common.most_common(8000)))[-ORDINARY_BYTES:]
     stretches = b"".join(s for s, _ in reversed(_shared_stretches(toxic, ordinary).most_common(4000)))
     model = ToxicityModel(stretches[-TOXIC_BYTES:], filling)
-    features = model.features(*map(np.concatenate, zip(model.evidence(toxic), model.evidence(ordinary))))
+    features = model.features(*model.evidence(toxic + ordinary))
     model.weights = tuple(_fit(features, np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])).tolist())
     return model
 
