@@ -17,7 +17,9 @@ import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deedstar.functions.dates import in_calendar, parse_sale_date
 from deedstar.operators import analytics as A
 from deedstar.operators import enrich as E
 from deedstar.operators import history_views as H
@@ -25,6 +27,7 @@ from deedstar.operators import raw as R
 from deedstar.operators.audit import constraint_audit as audit_star
 from deedstar.operators.audit import history_invariant_audit as audit_history
 from deedstar.operators.audit import load_counts as count_run
+from deedstar.operators.calendar import dim_date as calendar
 from deedstar.operators.clusters import address_building_clusters as cluster_parcels
 from deedstar.operators.lookup import address_lookup as lookup_pairs
 from deedstar.operators.lookup import address_lookup_corrected as lookup_one_label
@@ -32,9 +35,9 @@ from deedstar.operators.lookup import geocode_outcome_summary as outcome_summary
 from deedstar.operators.repeat_sales import repeat_sales_index as quarterly_index
 from deedstar.operators.sketches import sales_heavy_hitters as heavy_parcels
 from deedstar.operators.staging import CORRECTED, ORIGINAL, address_clean as clean_addresses
-from deedstar.operators.staging import stage_sales as stage
+from deedstar.operators.staging import conflicting_lines, positive_price, stage_sales as stage
 from deedstar.operators.staging import staging_rejects as rejects, sale_identity as identify_lines, typed_sales
-from deedstar.operators.valuation import evaluate_price_model, fit_price_model, model_rows
+from deedstar.operators.valuation import evaluate_price_model, fit_price_model, held_out_scores, model_rows
 from deedstar.operators.valuation import model_undervalued_properties as undervalued_sales
 from deedstar.plans.refresh import ingest_workbooks, new_parcel_counts
 from deedstar.plans.refresh import workbook_yearly_refresh as refresh_star
@@ -83,21 +86,13 @@ def corrected_star(spark: SparkSession, folder: str) -> Star:
     return _star(spark, folder, CORRECTED)
 
 
-def _warehouse_folder(spark: SparkSession, folder: str) -> str:
-    with _lock:
-        return _warehouses.setdefault(_key(spark, folder, "warehouse"), work_path(spark, "warehouse"))
-
-
 def warehouse(spark: SparkSession, folder: str) -> StoredStar:
     """The written corrected warehouse over ``folder``; built by ``star_build`` if not yet written."""
     with _lock:
-        target = _warehouse_folder(spark, folder)
-        stored = StoredStar(spark, target)
-        try:
-            stored.fact.limit(1).collect()
-        except Exception:
+        key = _key(spark, folder, "warehouse")
+        if key not in _warehouses:
             star_build(spark, folder).collect()
-        return stored
+        return StoredStar(spark, _warehouses[key])
 
 
 def _written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
@@ -188,14 +183,27 @@ def stage_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_sales_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    """Corrected staging (one row per line, one label per parcel, exact codes)."""
-    return corrected_star(spark, folder).staged.select(*STAGING_COLUMNS)
+    """Corrected staging (one row per line, one label per parcel, exact codes), written and read back.
+
+    Lines whose latest copies differ are reported in a table of their own.
+    """
+    _written(conflicting_lines(_raw(spark, folder)), "stg_conflicting_lines")
+    return _written(corrected_star(spark, folder).staged.select(*STAGING_COLUMNS), "stg_sales")
 
 
 def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _written(rejects(_raw(spark, folder)), "stg_rejects")
 
 
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar, written with padded names; sale dates it lacks are reported in a table of their own."""
+    sold = parse_sale_date(F.col("sale_date")).alias("sale_date")
+    dates = _raw(spark, folder).where(positive_price()).select(sold).where(F.col("sale_date").isNotNull())
+    outside = dates.where(~in_calendar(F.col("sale_date"))).groupBy("sale_date").agg(F.count(F.lit(1)).alias("rows"))
+    _written(outside, "sale_dates_outside_calendar")
+    return _written(calendar(spark, pad_names=True), "dim_date")
+
+
 def _original_star(spark: SparkSession, folder: str) -> Star:
     return _star(spark, folder, ORIGINAL)
 
@@ -230,11 +238,15 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def star_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the corrected warehouse; row counts of the written tables.
 
-    The warehouse folder is fixed per session and input, so a rerun replaces
-    its tables.
+    Every build writes a new folder; later jobs read it once its tables are
+    complete.
     """
     apply_recommended_conf(spark)
-    return build_and_write(_raw(spark, folder), _results(spark, folder), _warehouse_folder(spark, folder))
+    target = work_path(spark, "warehouse")
+    counts = build_and_write(_raw(spark, folder), _results(spark, folder), target)
+    with _lock:
+        _warehouses[_key(spark, folder, "warehouse")] = target
+    return counts
 
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,6 +303,12 @@ def class_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return H.class_transitions(corrected_star(spark, folder).dim_property)
 
 
+def neighborhood_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each neighborhood's known parcels that sold at market, per year."""
+    star = corrected_star(spark, folder)
+    return H.neighborhood_turnover(star.dim_property, star.staged)
+
+
 # Analytics -----------------------------------------------------------------
 
 
@@ -422,6 +440,11 @@ def model_undervalued_properties(spark: SparkSession, folder: str) -> DataFrame:
     return undervalued_sales(_price_model(spark, folder), _staged(spark, folder))
 
 
+def price_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every market sale with the price expected by a model that never saw its parcel."""
+    return held_out_scores(_staged(spark, folder))
+
+
 def borough_market_summary(spark: SparkSession, folder: str) -> DataFrame:
     return A.borough_market_summary(corrected_star(spark, folder).fact_rows)
 

@@ -1,11 +1,7 @@
 """Parcels linked through shared street addresses, as connected components.
 
 The graph is bipartite: parcels on one side, cleaned address texts on the
-other, one edge per distinct (parcel, address) pair of staged sales.  Labels
-propagate as minimum parcel ids: each round every address takes the smallest
-label of its parcels and every parcel the smallest label of its addresses,
-both as map-side-combined aggregations.  Rounds repeat until no label
-changes; each round's labels are checkpointed to cut the lineage.
+other, one edge per distinct (parcel, address) pair of staged sales.
 """
 
 from __future__ import annotations
@@ -13,30 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedstar.operators.components import connected_components
 from deedstar.session import reliable_checkpoint
 
-MAX_ROUNDS = 100
 
+def parcel_clusters(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Label every ``property_id`` of ``nodes`` with the smallest id of its cluster.
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every ``property_id`` of ``nodes`` with the smallest id of its component.
-
-    ``edges`` holds distinct (property_id, address) pairs.
+    ``edges`` holds (property_id, address) pairs.
     """
-    labels = reliable_checkpoint(nodes.select("property_id").distinct().withColumn("label", F.col("property_id")))
-    for _ in range(max_rounds):
-        address_labels = edges.join(labels, "property_id").groupBy("address").agg(F.min("label").alias("_al"))
-        proposed = edges.join(address_labels, "address").groupBy("property_id").agg(F.min("_al").alias("_pl"))
-        updated = labels.join(proposed, "property_id", "left").select(
-            "property_id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"),
-            (F.col("_pl") < F.col("label")).alias("_changed"),
-        )
-        updated = reliable_checkpoint(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    # The prefixes keep parcels and addresses apart, and parcels first.
+    pairs = edges.select(F.concat(F.lit("0"), "property_id").alias("src"), F.concat(F.lit("1"), "address").alias("dst"))
+    found = connected_components(pairs).where(F.col("node").startswith("0")).select(
+        F.expr("substring(node, 2)").alias("property_id"), F.expr("substring(component, 2)").alias("label")
+    )
+    return nodes.select("property_id").distinct().join(found, "property_id", "left").select(
+        "property_id", F.coalesce("label", "property_id").alias("label")
+    )
 
 
 def address_building_clusters(staged: DataFrame) -> DataFrame:
@@ -45,7 +34,7 @@ def address_building_clusters(staged: DataFrame) -> DataFrame:
     edges = reliable_checkpoint(
         staged.where(addr.isNotNull() & (addr != F.lit(""))).select("property_id", addr.alias("address")).distinct()
     )
-    labels = connected_components(edges, staged)
+    labels = reliable_checkpoint(parcel_clusters(edges, staged))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_parcels"))
     addresses = edges.join(labels, "property_id").groupBy("label").agg(
         F.count_distinct("address").alias("cluster_addresses")

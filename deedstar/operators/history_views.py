@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedstar.functions.dates import in_calendar
+
 from deedstar.operators.segments import lag_across_segments
 
 ATTRIBUTE_COLUMNS = [
@@ -58,3 +60,28 @@ def class_transitions(dim: DataFrame) -> DataFrame:
     return changes.groupBy(
         F.col("prev_building_class_specific").alias("from_class"), F.col("building_class_specific").alias("to_class")
     ).agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("property_id").alias("parcels"))
+
+
+def neighborhood_turnover(dim: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per neighborhood and year with market sales: known parcels, those sold at market, and their share.
+
+    A parcel belongs to the neighborhood of its current version, so a
+    neighborhood has the same known parcels every year.
+    """
+    place = ["borough_name", "neighborhood_name"]
+    parcels = dim.where("is_current").select("property_id", *place)
+    known = parcels.groupBy(*place).agg(F.count(F.lit(1)).alias("known_parcels"))
+    market = staged.where((F.col("is_valid_market_sale") == 1) & in_calendar(F.col("sale_date")))
+    sold = market.select("property_id", F.year("sale_date").alias("year_num")).distinct()
+    per_year = sold.join(parcels, "property_id").groupBy(*place, "year_num").agg(F.count(F.lit(1)).alias("sold_parcels"))
+    # At most one value per calendar year.
+    years = [r.year_num for r in sold.select("year_num").distinct().collect()]
+    every = known.withColumn("year_num", F.explode(F.array(*map(F.lit, years)).cast("array<int>")))
+    same = [every[c].eqNullSafe(per_year[c]) for c in [*place, "year_num"]]
+    joined = every.join(per_year, same[0] & same[1] & same[2], "left")
+    sold_parcels = F.coalesce(per_year["sold_parcels"], F.lit(0)).cast("long")
+    return joined.select(
+        *[every[c] for c in [*place, "year_num", "known_parcels"]],
+        sold_parcels.alias("sold_parcels"),
+        (sold_parcels / every["known_parcels"]).alias("turnover"),
+    )

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sketch accuracy: the bracket spans about 6 / ACCURACY of a group's rows.
-ACCURACY = 10000
+# Sketch accuracy: the bracket spans about 6 / ACCURACY of a group's rows.  A
+# sketch holds a few times ACCURACY values, and those of all tasks meet in one.
+ACCURACY = 1000
 _MARGIN = 3.0 / ACCURACY
 
 

@@ -8,14 +8,14 @@ copies of a line collapsed to its latest load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedstar.functions import dates as D
 from deedstar.functions import numbers as N
 from deedstar.functions import text as X
 from deedstar.operators.lookup import address_lookup, address_lookup_corrected
-from deedstar.schemas import STAGING_COLUMNS
+from deedstar.schemas import RAW_COLUMNS, STAGING_COLUMNS
 
 ORIGINAL = "original"
 CORRECTED = "corrected"
@@ -62,34 +62,25 @@ def raw_parcel_id() -> Column:
     return parcel_id(N.to_int(F.col("borough")), N.to_int(F.col("block")), N.to_int(F.col("lot")))
 
 
+def line_order() -> Column:
+    """Sorts the copies of a line; the first is used: latest load, fewest NULLs, then by text, NULLs last."""
+    texts = [F.struct(F.col(c).isNull(), F.col(c)) for c in RAW_COLUMNS]
+    nulls = sum((F.col(c).isNull().cast("int") for c in RAW_COLUMNS), F.lit(0))
+    return F.struct(-F.unix_micros("loaded_at"), nulls, *texts)
+
+
 def latest_lines(rows: DataFrame) -> DataFrame:
-    """One row per sale_id: the row with the latest ``loaded_at``.
+    """One row per sale_id: the first copy in ``line_order``.  Copies are reduced before they are shuffled."""
+    content = F.struct(*[F.col(c) for c in rows.columns if c != "sale_id"])
+    return rows.groupBy("sale_id").agg(F.min_by(content, line_order()).alias("_row")).select("sale_id", "_row.*")
 
-    Rows of the latest load that differ in any column stop the job with the
-    sale_id in the message, when any of them would be staged (a price above
-    zero); a line whose copies are all dropped by the price rule cannot make
-    staging ambiguous.  Groups are single lines, so the window never holds
-    more than a line's reloads.
-    """
-    content_cols = [c for c in rows.columns if c != "sale_id"]
-    content = F.struct(*[F.col(c) for c in content_cols])
-    latest = rows.withColumn("_latest", F.max("loaded_at").over(Window.partitionBy("sale_id"))).where(
-        F.col("loaded_at") == F.col("_latest")
-    )
-    would_stage = F.coalesce(N.try_parse_number(F.col("sale_price")) > F.lit(0), F.lit(False))
-    grouped = latest.groupBy("sale_id").agg(
-        F.min(content).alias("_lo"), F.max(content).alias("_hi"), F.max(would_stage).alias("_staged")
-    )
-    conflict = ~F.col("_lo").eqNullSafe(F.col("_hi")) & F.col("_staged")
-    checked = grouped.where(
-        F.coalesce(
-            F.when(conflict, F.raise_error(F.concat(F.lit("conflicting rows for sale_id "), F.col("sale_id")))).cast(
-                "boolean"
-            ),
-            F.lit(True),
-        )
-    )
-    return checked.select("sale_id", "_lo.*")
+
+def conflicting_lines(raw: DataFrame) -> DataFrame:
+    """The sale_id of every line whose copies of the latest load differ."""
+    content = F.struct(*[F.col(c) for c in RAW_COLUMNS])
+    loads = raw.groupBy(sale_id().alias("sale_id"), "loaded_at").agg(F.min(content).alias("lo"), F.max(content).alias("hi"))
+    differs = ~F.col("lo").eqNullSafe(F.col("hi"))
+    return loads.groupBy("sale_id").agg(F.max_by(differs, "loaded_at").alias("differs")).where("differs").select("sale_id")
 
 
 def positive_price(c: Column | None = None) -> Column:

@@ -1,28 +1,25 @@
 """Streaming ingestion of raw sale lines into staging, and a live monthly volume.
 
 Landed raw rows are read as a stream of Parquet files with a fixed schema, in
-landing order.  A line is identified by its sale_id; its first arrival is
-staged and later copies add nothing.  Progress and the de-duplication state
-live in the checkpoint folder, so a restarted query neither loses nor repeats
-rows; the Parquet file sink commits each micro-batch exactly once.  No
-watermark is set: a sale that lands years after its month still counts.
+landing order.  A line is identified by its sale_id.  Staging keeps every
+line's latest load, so a line that is delivered again with another price is
+revised.  Progress lives in the checkpoint folder and every micro-batch
+replaces only its own output, so a restarted query neither loses nor repeats
+rows.  No watermark is set: a sale that lands years after its month still
+counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deedstar.functions.dates import in_calendar
-from deedstar.operators.lookup import address_lookup_corrected
-from deedstar.functions.text import label_street
-from deedstar.operators.staging import CORRECTED, sale_id, typed_sales
-from deedstar.schemas import MONEY_TOTAL, SALE_ROWS_SCHEMA, STAGING_COLUMNS
-
-# The state of seen sale_ids grows with the data; RocksDB keeps it on disk.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+from deedstar.operators.staging import CORRECTED, latest_lines, line_order, sale_id, stage_sales, typed_sales
+from deedstar.schemas import MONEY_TOTAL, SALE_ROWS_SCHEMA
 
 def raw_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     return (
@@ -32,71 +29,70 @@ def raw_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) ->
     )
 
 
-def staged_stream(raw: DataFrame, results: DataFrame) -> DataFrame:
-    """Stream of corrected staging rows: one per distinct sale_id, labelled from ``results``."""
-    first_arrivals = raw.withColumn("sale_id", sale_id()).dropDuplicates(["sale_id"]).drop("sale_id")
-    labels = address_lookup_corrected(results).select(
-        "property_id", label_street(F.col("standardized_address")).alias("standardized_address")
-    )
-    typed = typed_sales(first_arrivals, CORRECTED, collapse_reloads=False)
-    return typed.join(labels, "property_id", "left").select(*STAGING_COLUMNS)
+def _line_writer(target: str, stage: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Writes one row per line of a micro-batch, with the place of that copy among all copies of the line.
+
+    Lines that ``stage`` drops are written without content, because they may
+    revise a staged one.  A replayed batch overwrites its own folder.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = latest_lines(batch.withColumn("sale_id", sale_id()).withColumn("_order", line_order()))
+        staged = stage(lines.drop("sale_id", "_order"))
+        content = staged.select("sale_id", F.struct(*staged.columns).alias("staged"))
+        placed = lines.select("sale_id", "_order").join(content, "sale_id", "left")
+        placed.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
+
+    return write
 
 
-def _use_disk_state(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+def _run(spark: SparkSession, landing: str, checkpoint: str, files_per_trigger: int,
+         write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    stream = raw_stream(spark, landing, files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
+    return stream.foreachBatch(write).trigger(availableNow=True).start()
 
 
 def start_raw_ingest(
     spark: SparkSession, landing: str, results: DataFrame, target: str, checkpoint: str, files_per_trigger: int = 1
 ) -> StreamingQuery:
-    """Start ingesting ``landing`` into the Parquet staging table at ``target`` until caught up."""
-    _use_disk_state(spark)
-    staged = staged_stream(raw_stream(spark, landing, files_per_trigger), results)
-    return (
-        staged.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(target)
-    )
+    """Start ingesting ``landing`` into the staging table at ``target`` until caught up."""
+    write = _line_writer(target, lambda lines: stage_sales(lines, results, CORRECTED, collapse_reloads=False))
+    return _run(spark, landing, checkpoint, files_per_trigger, write)
 
 
-def monthly_volume_stream(staged: DataFrame) -> DataFrame:
-    """Running market-sale count and value per sale month."""
-    market = staged.where((F.col("is_valid_market_sale") == 1) & in_calendar(F.col("sale_date")))
-    return market.groupBy(F.year("sale_date").alias("year_num"), F.month("sale_date").alias("month_num")).agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("sale_price").cast(MONEY_TOTAL).alias("total_value")
-    )
+def read_ingested(spark: SparkSession, target: str) -> DataFrame:
+    """The staging table written by ``start_raw_ingest``: the first copy of every line, if it is staged."""
+    rows = spark.read.parquet(target)
+    first = rows.groupBy("sale_id").agg(F.min_by(F.struct("staged"), F.col("_order")).alias("_first"))
+    return first.where(F.col("_first.staged").isNotNull()).select("_first.staged.*")
 
 
 def start_monthly_volume(
-    spark: SparkSession, landing: str, results: DataFrame, target: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_trigger: int = 1
 ) -> StreamingQuery:
-    """Maintain monthly volumes; every micro-batch writes the months it changed.
+    """Maintain market-sale counts and values per month at ``target``; every micro-batch writes all months anew.
 
-    Each batch's updated months land in their own ``batch=<id>`` folder, which
-    a replayed batch overwrites, so ``read_latest_months`` sees every month's
-    newest totals exactly once.
+    The lines seen so far are kept beside the target, so a revised line
+    replaces its old value.
     """
-    _use_disk_state(spark)
-    volumes = monthly_volume_stream(staged_stream(raw_stream(spark, landing, files_per_trigger), results))
+    lines = f"{target.rstrip('/')}-lines"
+    columns = ["sale_id", "sale_date", "sale_price", "is_valid_market_sale"]
+    keep = _line_writer(lines, lambda rows: typed_sales(rows, CORRECTED, collapse_reloads=False).select(*columns))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
+        keep(batch, batch_id)
+        sales = read_ingested(batch.sparkSession, lines)
+        market = sales.where((F.col("is_valid_market_sale") == 1) & in_calendar(F.col("sale_date")))
+        volumes = market.groupBy(F.year("sale_date").alias("year_num"), F.month("sale_date").alias("month_num")).agg(
+            F.count(F.lit(1)).alias("sales"), F.sum("sale_price").cast(MONEY_TOTAL).alias("total_value")
+        )
+        volumes.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
 
-    return (
-        volumes.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _run(spark, landing, checkpoint, files_per_trigger, write_batch)
 
 
 def read_latest_months(spark: SparkSession, target: str) -> DataFrame:
     """The newest totals of every month written by ``start_monthly_volume``."""
     updates = spark.read.parquet(target)
-    latest = updates.groupBy("year_num", "month_num").agg(
-        F.max_by(F.struct("sales", "total_value"), F.col("batch")).alias("_v")
-    )
-    return latest.select("year_num", "month_num", "_v.sales", "_v.total_value")
+    newest = updates.agg(F.max("batch")).first()[0]
+    return updates.where(F.col("batch") == F.lit(newest)).drop("batch")

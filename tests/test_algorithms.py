@@ -5,7 +5,7 @@ import statistics
 from collections import Counter
 
 
-from deedstar.operators.clusters import connected_components
+from deedstar.operators.clusters import parcel_clusters
 from deedstar.operators.quantiles import exact_median
 from deedstar.operators.sketches import heavy_hitters
 
@@ -46,7 +46,7 @@ def test_components_match_brute_force(spark):
     edges = {(f"p{rng.randint(0, 60):02d}", f"a{rng.randint(0, 50)}") for _ in range(70)}
     nodes = [(f"p{i:02d}",) for i in range(70)]
     edf = spark.createDataFrame(sorted(edges), "property_id string, address string")
-    got = {r.property_id: r.label for r in connected_components(edf, spark.createDataFrame(nodes, "property_id string")).collect()}
+    got = {r.property_id: r.label for r in parcel_clusters(edf, spark.createDataFrame(nodes, "property_id string")).collect()}
     parent = {}
 
     def find(x):
