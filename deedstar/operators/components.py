@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedstar.session import reliable_checkpoint
+from deedstar.session import written_copy
 
 _FOLLOWED = 3
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     a, b = F.col(src), F.col(dst)
     given = edges.where(a.isNotNull() & b.isNotNull())
-    rest = reliable_checkpoint(_both_ways(given.select(a.alias("a"), b.alias("b")).where(a != b)))
+    rest = written_copy(_both_ways(given.select(a.alias("a"), b.alias("b")).where(a != b)), "edges")
     rounds: list[DataFrame] = []
     while not rest.isEmpty():
         seed = F.lit(len(rounds))
@@ -35,16 +35,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         pointers = rest.groupBy("a").agg(first.alias("first")).select(
             F.col("a").alias("node"), F.least(F.col("first"), own)["n"].alias("into")
         )
-        pointers = reliable_checkpoint(pointers)
+        pointers = written_copy(pointers, "pointers")
         merged = pointers
         for _ in range(_FOLLOWED):
             step = pointers.select(F.col("node").alias("into"), F.col("into").alias("_next"))
             merged = merged.join(step, "into").select("node", F.col("_next").alias("into"))
-        merged = reliable_checkpoint(merged)
+        merged = written_copy(merged, "merged")
         rounds.append(merged)
         for end in ("a", "b"):
             rest = rest.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("into", end)
-        rest = reliable_checkpoint(rest.where(F.col("a") != F.col("b")).distinct())
+        rest = written_copy(rest.where(F.col("a") != F.col("b")).distinct(), "edges")
     alone = given.where(a == b).select(a.alias("node"), a.alias("into")).distinct()
     if not rounds:
         return alone.select("node", F.col("into").alias("component"))
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     while rounds:
         later = reached.select(F.col("node").alias("into"), F.col("into").alias("_last"))
         reached = rounds.pop().join(later, "into", "left").select("node", F.coalesce("_last", "into").alias("into"))
-    reached = reliable_checkpoint(reached)
+    reached = written_copy(reached, "reached")
     alone = alone.join(reached, "node", "left_anti")
     smallest = reached.groupBy("into").agg(F.min("node").alias("component"))
     return reached.join(smallest, "into").select("node", "component").unionByName(

@@ -58,6 +58,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame to a new folder under the checkpoint folder and read it back.
+
+    Cuts the lineage as a checkpoint does.  A checkpoint keeps the planner's
+    size estimate, which joins multiply; loops would let it grow without
+    bound.  Written files have their true size.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
