@@ -47,7 +47,7 @@ from deedstar.plans.warehouse import StoredStar, fact_for_storage, write_table
 from deedstar.plans.warehouse import mart_publish as publish
 from deedstar.plans.warehouse import star_build as build_and_write
 from deedstar.schemas import STAGING_COLUMNS
-from deedstar.session import apply_recommended_conf, read_table, work_path
+from deedstar.session import apply_recommended_conf, read_table, table_version, work_path
 from deedstar.sources.csv_files import csv_sink, read_csv_folder
 from deedstar.sources.workbooks import workbook_rows
 
@@ -69,7 +69,9 @@ def _results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _key(spark: SparkSession, folder: str, kind: str) -> tuple:
-    return (spark.sparkContext.applicationId, folder.rstrip("/"), kind)
+    """Identifies what a session builds from a folder; new data in the same folder gives another key."""
+    inputs = [table_version(spark, folder, name) for name in ("sale_rows", "address_results")]
+    return (spark.sparkContext.applicationId, folder.rstrip("/"), kind, *inputs)
 
 
 def _star(spark: SparkSession, folder: str, mode: str) -> Star:

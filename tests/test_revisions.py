@@ -104,3 +104,12 @@ def test_turnover_and_held_out_scores(spark, small):
     assert turnover.agg(F.sum("sold_parcels")).first()[0] == sold
     scores = jobs.price_model_scores(spark, small)
     assert scores.count() == market.count() and scores.where("predicted > 0").count() == market.count()
+
+
+def test_new_data_in_a_folder_is_seen(spark, small, scratch):
+    raw = read_table(spark, small, "sale_rows")
+    read_table(spark, small, "address_results").write.parquet(f"{scratch}/address_results.parquet")
+    raw.where(extract_year() < 2022).write.parquet(f"{scratch}/sale_rows.parquet")
+    before = jobs.stage_sales_corrected(spark, scratch).count()
+    raw.where(extract_year() >= 2022).write.mode("append").parquet(f"{scratch}/sale_rows.parquet")
+    assert jobs.stage_sales_corrected(spark, scratch).count() > before
