@@ -2,9 +2,10 @@
 
 One dictionary is filled from ordinary text.  The other holds the same and, in
 front of it, the stretches of toxic text that toxic documents share and
-ordinary ones lack.  Windows of one word are compressed with both.  A window
-that shrinks much more with the toxic dictionary is toxic evidence; how many
-such windows, and how dense, make a toxic document is calibrated on labels.
+ordinary ones lack.  Windows of one word are compressed with both.  The more
+bytes a window saves with the toxic dictionary, the stronger the evidence; how
+many windows of each strength, and how dense, make a toxic document is
+calibrated on labels.
 
 zstandard stores a block as it is when compression would gain only a few
 bytes, and looks for no matches in its last bytes, so every window stands
@@ -35,15 +36,18 @@ TOXIC_BYTES = 16 << 10
 # documents, and by this many standard deviations.
 MIN_RATIO = 8.0
 MIN_DEVIATIONS = 8.0
-# Bytes that a toxic window saves at least.
-MIN_SAVING = 3
+# Windows are counted by whether they save at least so many bytes.
+SAVINGS = (2, 3, 4, 5)
+# The level searches chains of matches.  Fast levels keep one place per hash, so
+# that ordinary words hide toxic ones.
+LEVEL = 9
 TOXIC_SCORE = 0.7
 MAX_WINDOWS = 500_000  # windows whose savings a Python worker keeps
 
 
 def _dictionary(content: bytes) -> tuple:
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        3, source_size=128, dict_size=len(content), min_match=4, write_content_size=0
+        LEVEL, source_size=128, dict_size=len(content), min_match=4, write_content_size=0
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
@@ -65,15 +69,15 @@ def _sizes(windows: list[bytes], prepared: tuple) -> np.ndarray:
 class ToxicityModel:
     toxic: bytes
     ordinary: bytes
-    weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    weights: tuple[float, ...]
     savings: dict[bytes, int] = field(default_factory=dict)
     prepared: tuple | None = None
 
     def __getstate__(self) -> dict:
         return {**self.__dict__, "savings": {}, "prepared": None}
 
-    def evidence(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, its number of toxic windows and of all windows."""
+    def evidence(self, texts: list[bytes]) -> np.ndarray:
+        """For each text, how many of its windows save 0, 1, 2 and more bytes."""
         if self.prepared is None:
             # The same length in front of the ordinary text keeps its offsets alike.
             self.prepared = (
@@ -87,16 +91,23 @@ class ToxicityModel:
         if new:
             windows = [PHRASE[:32] + b" " + w + b" " + PHRASE[32:] for w in new]
             saved = _sizes(windows, self.prepared[0]) - _sizes(windows, self.prepared[1])
-            self.savings.update(zip(new, (saved >= MIN_SAVING).tolist()))
-        toxic = np.array([sum(map(self.savings.__getitem__, words)) for words in split], dtype=float)
-        return toxic, np.array([len(words) for words in split], dtype=float)
-
-    def features(self, toxic: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        density = toxic / np.maximum(windows, 1.0)
-        return np.stack([np.ones(len(toxic)), np.log1p(np.minimum(toxic, 20.0)), np.sqrt(density) * 10.0], axis=1)
+            self.savings.update(zip(new, np.clip(saved, 0, SAVINGS[-1]).tolist()))
+        counts = np.zeros((len(texts), SAVINGS[-1] + 1))
+        for row, words in zip(counts, split):
+            row += np.bincount(np.fromiter(map(self.savings.__getitem__, words), np.int64), minlength=len(row))
+        return counts
+
+    def features(self, texts: list[bytes]) -> np.ndarray:
+        counts = self.evidence(texts)
+        windows = np.maximum(counts.sum(axis=1), 1.0)
+        columns = [np.ones(len(texts))]
+        for least in SAVINGS:
+            toxic = counts[:, least:].sum(axis=1)
+            columns += [np.log1p(np.minimum(toxic, 20.0)), np.sqrt(toxic / windows) * 10.0]
+        return np.stack(columns, axis=1)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        return 1.0 / (1.0 + np.exp(-self.features(*self.evidence(texts)) @ np.array(self.weights)))
+        return 1.0 / (1.0 + np.exp(-self.features(texts) @ np.array(self.weights)))
 
 
 def _shared_stretches(toxic: list[bytes], ordinary: list[bytes]) -> Counter:
@@ -140,14 +151,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         texts[bool(row.toxic)].append(b" " + b" ".join(letters_only((row.text or "").encode()).split()) + b" ")
     toxic, ordinary = texts[True], texts[False]
     if not toxic or not ordinary:
-        return ToxicityModel(b"", b"", (40.0 if toxic else -40.0, 0.0, 0.0))
+        return ToxicityModel(b"", b"", (40.0 if toxic else -40.0, *[0.0] * 2 * len(SAVINGS)))
     common = Counter(w for t in ordinary for w in t.split())
     # Later parts of a dictionary are cheaper to refer to, so the most common come last.
     filling = b" ".join(w for w, _ in reversed(common.most_common(8000)))[-ORDINARY_BYTES:]
     stretches = b"".join(s for s, _ in reversed(_shared_stretches(toxic, ordinary).most_common(4000)))
-    model = ToxicityModel(stretches[-TOXIC_BYTES:], filling)
-    features = model.features(*model.evidence(toxic + ordinary))
-    model.weights = tuple(_fit(features, np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])).tolist())
+    model = ToxicityModel(stretches[-TOXIC_BYTES:], filling, ())
+    labels_seen = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
+    model.weights = tuple(_fit(model.features(toxic + ordinary), labels_seen).tolist())
     return model
 
 
