@@ -44,7 +44,7 @@ from deedstar.plans.refresh import workbook_yearly_refresh as refresh_star
 from deedstar.plans.incremental import fact_versions
 from deedstar.plans.star import Star, build_star
 from deedstar.plans.warehouse import StoredStar, fact_for_storage, write_table
-from deedstar.plans.warehouse import mart_publish as publish
+from deedstar.plans.warehouse import mart_publish as publish, publish_views
 from deedstar.plans.warehouse import star_build as build_and_write
 from deedstar.schemas import STAGING_COLUMNS
 from deedstar.session import apply_recommended_conf, read_table, table_version, work_path
@@ -453,3 +453,13 @@ def borough_market_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def geocode_attempt_profile(spark: SparkSession, folder: str) -> DataFrame:
     return E.geocode_attempt_profile(read_table(spark, folder, "geocoder_replies"))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every view of the dashboard from one audited star; rows per view."""
+    views = [average_price_trend, neighborhood_price_trend, monthly_volume, hot_neighborhoods, undervalued_neighborhoods]
+    return publish_views(
+        corrected_star(spark, folder),
+        {view.__name__: view(spark, folder) for view in views},
+        work_path(spark, "dashboard"),
+    )

@@ -150,6 +150,16 @@ def mart_publish(source: StoredStar, target: str) -> DataFrame:
     return checked.select("table_name", "row_count")
 
 
+def publish_views(source: Star | StoredStar, views: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write named views of a star to ``target``, replacing earlier ones; the rows of each, counted after writing.
+
+    A star that fails its constraint audit stops here and leaves the old views.
+    """
+    require_clean(constraint_audit(source.dim_property, source.dim_date, source.fact))
+    written = {name: write_table(view, target, name) for name, view in views.items()}
+    return row_counts(written).withColumnRenamed("table_name", "view_name")
+
+
 def publish_jdbc(source: StoredStar, url: str, properties: dict, schema: str = "mart", batchsize: int = 10000) -> None:
     """Publish the mart tables to a database over JDBC, replacing each table."""
     require_clean(constraint_audit(source.dim_property, source.dim_date, source.fact))

@@ -35,29 +35,34 @@ def read_saved(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_folder(spark, folder + "/*.csv", ADDRESS_RESULT_SCHEMA)
 
 
-def append_saved(df: DataFrame, folder: str) -> None:
-    """Append result rows as new files.  Each new file starts with the header line."""
-    df.select(*ADDRESS_RESULT_COLUMNS).write.mode("append").options(**WRITE_OPTIONS).csv(folder)
+def append_saved(df: DataFrame, folder: str, rows_per_file: int = 0) -> None:
+    """Append result rows as new files of at most ``rows_per_file`` rows (0: no limit).
+
+    Each new file starts with the header line.
+    """
+    writer = df.select(*ADDRESS_RESULT_COLUMNS).write.mode("append").option("maxRecordsPerFile", rows_per_file)
+    writer.options(**WRITE_OPTIONS).csv(folder)
 
 
-def append_in_batches(df: DataFrame, folder: str, staging: str, batch_rows: int = 500, key: str = "property_id") -> int:
-    """Append ``df`` to ``folder`` in batches of about ``batch_rows`` rows, one commit per batch.
+def append_in_batches(
+    df: DataFrame, folder: str, staging: str, batch_rows: int = 500, max_commits: int = 16, key: str = "property_id"
+) -> int:
+    """Append ``df`` to ``folder`` in files of at most ``batch_rows`` rows, over several commits.
 
-    Rows are bucketed by a hash of ``key``, so all rows of a parcel are saved
-    together.  The rows are first written once to ``staging`` as Parquet
-    partitioned by batch; each append then reads only its own partition, so
-    the total work stays linear in the rows.  A run stopped part-way keeps
-    every finished batch.  Returns the number of batches.
+    Few rows get a commit per batch; many share ``max_commits`` commits, so
+    the number of Spark jobs does not grow with the rows.  All rows of a
+    ``key`` are in one commit.  The rows are first written to ``staging``,
+    partitioned by commit, and each commit reads its own partition.  A run
+    stopped part-way keeps every finished commit.  Returns their number.
     """
     spark = df.sparkSession
     rows = df.count()
     if rows == 0:
         return 0
-    batches = max(1, -(-rows // batch_rows))
-    bucketed = df.withColumn("_batch", F.pmod(F.xxhash64(F.col(key)), F.lit(batches)))
-    bucketed.repartition(batches, "_batch").write.mode("overwrite").partitionBy("_batch").parquet(staging)
+    commits = min(max_commits, -(-rows // batch_rows))
+    df.withColumn("_commit", F.pmod(F.xxhash64(key), F.lit(commits))).write.partitionBy("_commit").parquet(staging)
     written = spark.read.parquet(staging)
-    present = [r["_batch"] for r in written.select("_batch").distinct().orderBy("_batch").collect()]
-    for b in present:
-        append_saved(written.where(F.col("_batch") == F.lit(b)).drop("_batch").coalesce(1), folder)
+    present = [r["_commit"] for r in written.select("_commit").distinct().orderBy("_commit").collect()]
+    for number in present:
+        append_saved(written.where(F.col("_commit") == number), folder, batch_rows)
     return len(present)

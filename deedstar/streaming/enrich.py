@@ -1,9 +1,11 @@
 """Streaming address enrichment: requests arrive continuously, results are appended.
 
-Each micro-batch keeps the requests whose parcel has no saved result yet,
-resolves every distinct address text once, and appends the rows to the saved
-output.  The saved output itself is the de-duplication state: a replayed
-micro-batch finds its parcels already saved and appends nothing.
+The parcels answered before the stream began are noted once, beside the
+stream's checkpoint.  Each micro-batch skips their requests, resolves every
+distinct address text once and appends a row for each other request, so the
+saved output ends up as a batch run over the same requests leaves it.  A
+micro-batch never reads what earlier ones saved.  One that is stopped between
+its append and its checkpoint appends its rows again.
 """
 
 from __future__ import annotations
@@ -26,11 +28,12 @@ def start_address_enrich(
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Enrich requests landing in ``landing`` into the saved output folder ``saved``."""
+    noted = f"{checkpoint.rstrip('/')}-answered"
+    read_saved(spark, saved).select("property_id").distinct().write.mode("ignore").parquet(noted)
     requests = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = read_saved(batch.sparkSession, saved)
-        todo = pending_requests(batch, done)
+        todo = pending_requests(batch, batch.sparkSession.read.parquet(noted))
         append_saved(address_enrich(todo, replies), saved)
 
     return (
