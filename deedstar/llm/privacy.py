@@ -57,7 +57,7 @@ ENTITY = "|".join([
     rf"{_TITLE}\p{{Lu}}[\p{{L}}-]*+(?:[ ]\p{{Lu}}[\p{{L}}-]*+)?",
 ])
 # A cheap test that every text with an entity passes.
-MAY_HAVE_ENTITY = rf"[0-9@]|{_LABEL}|{_TITLE}"
+MAY_HAVE_ENTITY = rf"[0-9@]|AKIA|{_LABEL}|{_TITLE}"
 # What a surrogate keeps from the start of an entity.
 _KEPT = rf"^(?:{_LABEL}|AKIA|\+\d{{1,3}}|{_TITLE})"
 
