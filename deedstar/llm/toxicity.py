@@ -1,8 +1,9 @@
 """Toxicity by compression distance: which of two zstandard dictionaries fits a text better.
 
 One dictionary is filled from ordinary text.  The other holds the same and, in
-front of it, the stretches of toxic text that toxic documents share and
-ordinary ones lack.  Windows of one word are compressed with both.  The more
+front of it, the words and shorter stretches that toxic documents share and
+ordinary ones lack.  Whole words count too, because a toxic word can be built
+of syllables that ordinary words have as well.  Windows of one word are compressed with both.  The more
 bytes a window saves with the toxic dictionary, the stronger the evidence; how
 many windows of each strength, and how dense, make a toxic document is
 calibrated on labels.
@@ -14,11 +15,13 @@ between the halves of a fixed phrase that both dictionaries hold.
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +35,14 @@ SAMPLE_CHARS = 24_000_000
 PHRASE = bytes(range(128, 192))
 ORDINARY_BYTES = 32 << 10
 TOXIC_BYTES = 16 << 10
-# A shared stretch is made of n-grams this many times more frequent in toxic
-# documents, and by this many standard deviations.
+# A shared word, and the n-grams of a shared stretch, are this many times more
+# frequent in toxic documents, and by this many standard deviations.
 MIN_RATIO = 8.0
 MIN_DEVIATIONS = 8.0
+MIN_GRAM_DOCUMENTS = 3
+MIN_WORD_DOCUMENTS = 5
+# Texts are compared by so many of their sequences of three words.
+SKETCH_SIZE = 16
 # Windows are counted by whether they save at least so many bytes.
 SAVINGS = (2, 3, 4, 5)
 # The level searches chains of matches.  Fast levels keep one place per hash, so
@@ -110,14 +117,48 @@ class ToxicityModel:
         return 1.0 / (1.0 + np.exp(-self.features(texts) @ np.array(self.weights)))
 
 
+def _without_copies(texts: list[bytes]) -> list[bytes]:
+    """The texts that do not mostly repeat earlier ones.
+
+    Copies of one text would make its rare words look like words that many texts share.
+    """
+    seen: set[int] = set()
+    kept = []
+    for text in texts:
+        words = text.split()
+        starts = range(max(1, len(words) - 2))
+        sketch = heapq.nsmallest(SKETCH_SIZE, {xxhash.xxh64_intdigest(b" ".join(words[i : i + 3])) for i in starts})
+        if 2 * sum(h in seen for h in sketch) < len(sketch):
+            kept.append(text)
+        seen.update(sketch)
+    return kept
+
+
+def _is_typical(seen: np.ndarray, elsewhere: np.ndarray, ratio: float) -> np.ndarray:
+    """Whether document counts in toxic texts stand out from those in ordinary ones.
+
+    ``ratio`` is the number of toxic texts for each ordinary one.
+    """
+    expected = (elsewhere + 0.5) * ratio
+    return (seen >= MIN_RATIO * expected) & (seen - expected >= MIN_DEVIATIONS * np.sqrt(expected))
+
+
+def _shared_words(toxic: list[bytes], ordinary: list[bytes]) -> Counter:
+    """Whole words that are typical of toxic documents, with the number of documents that have them."""
+    counted = Counter(w for t in toxic for w in set(t.split()))
+    seen = {w: n for w, n in counted.items() if n >= MIN_WORD_DOCUMENTS}
+    elsewhere = Counter(w for t in ordinary for w in seen.keys() & set(t.split()))
+    typical = _is_typical(np.array(list(seen.values())), np.array([elsewhere[w] for w in seen]), len(toxic) / len(ordinary))
+    return Counter({b" " + w + b" ": n for (w, n), kept in zip(seen.items(), typical) if kept})
+
+
 def _shared_stretches(toxic: list[bytes], ordinary: list[bytes]) -> Counter:
     """Stretches of toxic texts whose n-grams are typical of toxic documents, with how often they occur."""
     codes, seen = document_frequencies(toxic)
     other_codes, other_seen = document_frequencies(ordinary)
     at = np.minimum(np.searchsorted(other_codes, codes), len(other_codes) - 1)
-    expected = (np.where(other_codes[at] == codes, other_seen[at], 0) + 0.5) * len(toxic) / len(ordinary)
-    typical = codes[(seen >= MIN_RATIO * expected) & (seen - expected >= MIN_DEVIATIONS * np.sqrt(expected))
-                    & (seen >= 3)]
+    elsewhere = np.where(other_codes[at] == codes, other_seen[at], 0)
+    typical = codes[_is_typical(seen, elsewhere, len(toxic) / len(ordinary)) & (seen >= MIN_GRAM_DOCUMENTS)]
     # Leave out n-grams that span two words.
     inner = [all((c >> 8 * i) & 255 != 32 for i in range(1, GRAM_BYTES - 1)) for c in typical.tolist()]
     typical = typical[np.array(inner, dtype=bool)]
@@ -155,7 +196,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     common = Counter(w for t in ordinary for w in t.split())
     # Later parts of a dictionary are cheaper to refer to, so the most common come last.
     filling = b" ".join(w for w, _ in reversed(common.most_common(8000)))[-ORDINARY_BYTES:]
-    stretches = b"".join(s for s, _ in reversed(_shared_stretches(toxic, ordinary).most_common(4000)))
+    distinct = _without_copies(toxic)
+    shared = _shared_stretches(distinct, ordinary) | _shared_words(distinct, ordinary)
+    stretches = b"".join(s for s, _ in reversed(shared.most_common(4000)))
     model = ToxicityModel(stretches[-TOXIC_BYTES:], filling, ())
     labels_seen = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
     model.weights = tuple(_fit(model.features(toxic + ordinary), labels_seen).tolist())
