@@ -142,13 +142,14 @@ def near_duplicate_groups(
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one document of every group of near duplicates: the one with the smallest id.
+    """``docs`` with one row of every group of near duplicates: the one with the smallest id.
 
-    Of rows that repeat an id one stays.  Rows without an id are not grouped;
-    only repeated texts among them are removed.
+    Rows are told apart by id and text, so unrelated texts that share an id all
+    stay.  Rows without an id take part, and stay only if no row of their group
+    has one.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    groups = near_duplicate_groups(named, shingle_words, max_distance)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()).dropDuplicates(["text"]))
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), F.hash("text"))
+    rows = docs.withColumn("_row", key)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_distance)
+    first = groups.select(F.col("component_id").alias("_row")).distinct()
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
