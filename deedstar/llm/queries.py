@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedstar.llm import contamination, language, mixing, perplexity, privacy, repetition, sharding, simhash, token_counts, toxicity
+from deedstar.llm import contamination, language, lexical_search, merkle, mixing, perplexity, privacy, repetition, sharding
+from deedstar.llm import simhash, substrings, token_counts, toxicity
 from deedstar.llm.texts import fold_of
 from deedstar.session import read_table
 
@@ -97,3 +98,27 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     scored = perplexity.score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of twenty words that occur earlier; the words that stay as a digest."""
+    kept = substrings.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of all documents by language, which must notice changed lengths in a seventh of them."""
+    docs = read_table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaf = merkle.leaf_digest([F.col(c) for c in fields])
+    changed = merkle.leaf_digest([F.col(c) + 1 if c == "n_chars" else F.col(c) for c in fields])
+    leaves = docs.select("doc_id", F.col("lang").alias("tree"), leaf.alias("leaf"),
+                         F.when(fold_of("doc_id", 7) == 0, changed).otherwise(leaf).alias("changed"))
+    proven = merkle.prove_rows(leaves)
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
