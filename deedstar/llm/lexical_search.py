@@ -99,7 +99,7 @@ def corpus_statistics(docs: DataFrame, queries: Queries) -> Corpus:
         )
 
     counted = docs.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    totals = {row["term"]: row["n"] for row in counted.toLocalIterator()}
+    totals = {row["term"]: row["n"] for row in counted.collect()}
     holding = np.array([totals.get(term, 0) for term in range(len(queries.numbers))], dtype=np.int64)
     return Corpus(totals.get(-1, 0), max(1, totals.get(-2, 0)), holding)
 

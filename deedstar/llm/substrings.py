@@ -125,7 +125,7 @@ def count_windows(texts: DataFrame) -> np.ndarray:
     """The merged sketch of a column of texts: ``STRIPES`` rows of bits, of the same size for any corpus."""
     parts = texts.mapInArrow(_partition_sketch, "stripe int, cells binary").repartition(STRIPES, "stripe")
     sketch = np.zeros((STRIPES, (1 << STRIPE_BITS) // 8), dtype=np.uint8)
-    for row in parts.mapInArrow(_merge_sketches, "stripe int, bits binary").toLocalIterator():
+    for row in parts.mapInArrow(_merge_sketches, "stripe int, bits binary").collect():
         sketch[row["stripe"]] = np.frombuffer(row["bits"], np.uint8)
     return sketch.reshape(len(ROW_FACTORS), -1)
 
