@@ -31,7 +31,7 @@ ANCHOR_WORDS = 10
 CELL_BITS = 27
 ROW_FACTORS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F]
 # Cells are merged in stripes, so that no task holds the whole sketch.
-STRIPE_BITS = 21
+STRIPE_BITS = 23
 STRIPES = len(ROW_FACTORS) << (CELL_BITS - STRIPE_BITS)
 # Anchors that a task gathers before it passes their cells on.
 ANCHORS_AT_ONCE = 2_000_000
