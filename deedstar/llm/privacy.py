@@ -42,12 +42,14 @@ ALPHABETS = [
     "абвгдежзиклмнопрстуфхцчшщэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ",
 ]
 
+_ANY_LETTER = "abcdefghijklmnopqrstuvwxyz"
+
 _TITLE = r"(?<!\p{L})(?:" + "|".join(t for names in TITLES.values() for t in names) + r")\.?[  ]"
 _LABEL = r"(?i:(?<![a-z])(?:token|password|passwd|secret|api[_-]?key)[ ]?[=:][ ]?[\"']?)"
 _WORD = r"[\p{L}\p{N}._%+-]"
 ENTITY = "|".join([
     rf"(?<!{_WORD}){_WORD}++@[\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)+",
-    rf"{_LABEL}[A-Za-z0-9+/_-]{{8,}}+",
+    rf"{_LABEL}(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{{8,}}+",
     r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
     r"(?<![\d.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\d)",
     r"(?<!\d)\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",
@@ -56,6 +58,8 @@ ENTITY = "|".join([
     r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)",
     rf"{_TITLE}\p{{Lu}}[\p{{L}}-]*+(?:[ ]\p{{Lu}}[\p{{L}}-]*+)?",
 ])
+# A phone, card or social security number, in any format.
+_NUMBER = r"^[0-9() -]*(?:\.[0-9() -]+){0,2}$"
 # A cheap test that every text with an entity passes.
 MAY_HAVE_ENTITY = rf"[0-9@]|AKIA|{_LABEL}|{_TITLE}"
 # What a surrogate keeps from the start of an entity.
@@ -72,10 +76,11 @@ def _pick(values: list[str], number: Column) -> Column:
 
 
 def _same_format(value: Column, digest: Column) -> Column:
-    """The value with every letter and digit replaced within its alphabet."""
+    """The value with every letter and digit replaced within its alphabet; letters of other scripts become Latin."""
 
     def replace(char: Column, i: Column) -> Column:
-        out = char
+        other = F.substring(F.lit(_ANY_LETTER), _draw(digest, i) % len(_ANY_LETTER) + 1, F.lit(1))
+        out = F.when(char.rlike(r"[\p{L}\p{N}]"), other).otherwise(char)
         for alphabet in ALPHABETS:
             drawn = F.substring(F.lit(alphabet), _draw(digest, i) % len(alphabet) + 1, F.lit(1))
             out = F.when(F.instr(F.lit(alphabet), char) > 0, drawn).otherwise(out)
@@ -95,12 +100,27 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(weighed, F.lit(0), lambda total, n: total + n) % 10
 
 
-def _card(value: Column, digest: Column) -> Column:
-    """A card number whose last digit is valid if the original's was."""
-    drawn = _same_format(value, digest)
-    plain, body = F.regexp_replace(value, "[ -]", ""), F.substring(drawn, F.lit(1), F.length(drawn) - 1)
-    missing = _check_sum(F.concat(F.regexp_replace(body, "[ -]", ""), F.lit("0")))
-    return F.when(_check_sum(plain) == 0, F.concat(body, ((F.lit(10) - missing) % 10).cast("string"))).otherwise(drawn)
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _number(value: Column, digest: Column) -> Column:
+    """A number with other digits in the same format; a card number with a valid last digit keeps one.
+
+    Only the digits count, so one number written in two formats stays one number.
+    """
+    plain = _digits(value)
+    drawn = F.array_join(F.transform(F.split(plain, ""), lambda _, i: (_draw(digest, i) % 10).cast("string")), "")
+    body = F.substring(drawn, F.lit(1), F.length(drawn) - 1)
+    missing = _check_sum(F.concat(body, F.lit("0")))
+    card = (F.length(plain) >= 13) & (_check_sum(plain) == 0)
+    drawn = F.when(card, F.concat(body, ((F.lit(10) - missing) % 10).cast("string"))).otherwise(drawn)
+
+    def place(char: Column, i: Column) -> Column:
+        before = F.length(_digits(F.substring(value, F.lit(1), i + 1)))
+        return F.when(char.between("0", "9"), F.substring(drawn, before, F.lit(1))).otherwise(char)
+
+    return F.array_join(F.transform(F.split(value, ""), place), "")
 
 
 def _name(kept: Column, value: Column, digest: Column, attempt: Column) -> Column:
@@ -126,11 +146,11 @@ def _parts(entity: Column) -> tuple[Column, Column]:
 
 
 def identity(entity: Column) -> Column:
-    """What two mentions of the same entity have in common: the value, or the family name with its title's gender."""
+    """What two mentions of an entity have in common: the value, a number's digits, or a family name with its title's gender."""
     kept, value = _parts(entity)
     female = F.regexp_extract(kept, r"\p{L}+", 0).isin(TITLES["female"])
     family = F.concat(F.element_at(F.split(value, " "), -1), F.when(female, " f").otherwise(" m"))
-    return F.lower(F.when(kept.rlike(_TITLE), family).otherwise(value))
+    return F.lower(F.when(kept.rlike(_TITLE), family).when(value.rlike(_NUMBER), _digits(value)).otherwise(value))
 
 
 def surrogate(entity: Column, attempt: Column, key: str) -> Column:
@@ -139,12 +159,14 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     digest = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), identity(entity)), 512)
     top_level = F.regexp_extract(value, r"\.[^.]*$", 0)
     address = F.substring(value, F.lit(1), F.length(value) - F.length(top_level))
+    # Short addresses can run out of forms; late draws are longer.
+    more = F.repeat(F.lit("a"), F.greatest(attempt - 5, F.lit(0)))
     octets = F.transform(F.split(value, r"\."), lambda _, i: (_draw(digest, i) % 254 + 1).cast("string"))
     new = (
         F.when(kept.rlike(_TITLE), _name(kept, value, digest, attempt))
-        .when(value.contains("@"), F.concat(_same_format(address, digest), top_level))
+        .when(value.contains("@"), F.concat(_same_format(F.concat(address, more), digest), top_level))
         .when(value.rlike(r"^\d+(\.\d+){3}$"), F.array_join(octets, "."))
-        .when(value.rlike(r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}$"), _card(value, digest))
+        .when(value.rlike(_NUMBER), _number(value, digest))
         .otherwise(_same_format(value, digest))
     )
     return F.concat(kept, new)
@@ -162,7 +184,8 @@ def entities_in_conflict(docs: DataFrame, key: str) -> DataFrame:
     entities = mentions.groupBy(identity(F.col("entity")).alias("identity")).agg(F.min("entity").alias("entity"))
     drawn = reliable_checkpoint(entities.withColumn("attempt", F.lit(0)))
     while True:
-        named = drawn.withColumn("drawn", identity(surrogate(F.col("entity"), F.col("attempt"), key)))
+        named = drawn.withColumn("surrogate", surrogate(F.col("entity"), F.col("attempt"), key))
+        named = named.withColumn("drawn", identity(F.col("surrogate")))
         first = Window.partitionBy("drawn").orderBy("attempt", "identity")
         real = drawn.select(F.col("identity").alias("drawn"), F.lit(True).alias("real"))
         checked = named.withColumn("place", F.row_number().over(first)).join(real, "drawn", "left")

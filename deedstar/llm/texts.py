@@ -62,14 +62,23 @@ def fold_of(id_column: str, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int) -> DataFrame:
-    """Texts of ``docs`` with the columns of ``labels``, joined on ``doc_id``, within fixed bounds.
+    """Texts of ``docs`` with their label, the other column of ``labels``, joined on ``doc_id``, within fixed bounds.
 
-    At most ``max_rows`` labels are chosen, by hash of their id, and of the
-    texts that belong to them at most ``max_chars`` characters are kept.
+    At most ``max_rows`` ids are chosen, by hash, and of their texts at most
+    ``max_chars`` characters are kept.  Texts longer than a fiftieth of that are
+    left out, so that single ones cannot fill the sample.  An id that repeats
+    counts once, with one of its texts, and not at all if its labels differ.
     """
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = reliable_checkpoint(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    label = next(c for c in labels.columns if c != "doc_id")
+    single = labels.groupBy("doc_id").agg(F.min(label).alias(label), F.max(label).alias("_other"))
+    chosen = single.where(F.col(label) == F.col("_other")).drop("_other")
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    fitting = docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= max_chars // 50)
+    rows = fitting.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
+        F.first(label).alias(label), F.min("text").alias("text")
+    )
+    rows = reliable_checkpoint(rows)
     order = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    sizes = rows.groupBy("doc_id").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("_chars"))
+    sizes = rows.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("_chars"))
     within = sizes.withColumn("_upto", F.sum("_chars").over(order)).where(F.col("_upto") <= max_chars)
     return rows.join(F.broadcast(within.select("doc_id")), "doc_id", "left_semi")
