@@ -41,7 +41,7 @@ from deedstar.operators.valuation import evaluate_price_model, fit_price_model,
 from deedstar.operators.valuation import model_undervalued_properties as undervalued_sales
 from deedstar.plans.refresh import ingest_workbooks, new_parcel_counts
 from deedstar.plans.refresh import workbook_yearly_refresh as refresh_star
-from deedstar.plans.incremental import fact_versions
+from deedstar.plans.incremental import fact_versions, incremental_load
 from deedstar.plans.star import Star, build_star
 from deedstar.plans.warehouse import StoredStar, fact_for_storage, write_table
 from deedstar.plans.warehouse import mart_publish as publish, publish_views
@@ -281,6 +281,13 @@ def workbook_yearly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return fact_versions(snapshot)
 
 
+def corrections_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge lines that were delivered again after corrections into a warehouse built from the raw table."""
+    existing = warehouse(spark, folder)
+    revisions = read_table(spark, folder, "sale_revisions")
+    return fact_versions(incremental_load(existing, revisions, _results(spark, folder), work_path(spark, "corrected")))
+
+
 def workbook_new_parcels(spark: SparkSession, folder: str) -> DataFrame:
     return new_parcel_counts(workbook_rows(read_table(spark, folder, "workbook_files")), _raw(spark, folder))
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstar.operators.audit import constraint_audit, require_clean
-from deedstar.operators.staging import CORRECTED, stage_sales
+from deedstar.operators.lookup import address_lookup_corrected
+from deedstar.operators.staging import CORRECTED, sale_id, stage_sales
+from deedstar.plans.snapshots import BUCKETS, Files, Snapshot, read_files, write_buckets, write_manifest, write_part
 from deedstar.plans.star import Star, build_star_from_staged
 from deedstar.schemas import DIM_DATE_COLUMNS, DIM_PROPERTY_COLUMNS, FACT_COLUMNS, PUBLISHED_FACT_COLUMNS
 from deedstar.session import table_path
@@ -18,6 +20,9 @@ DIM_PROPERTY_TABLE = "dim_property"
 DIM_DATE_TABLE = "dim_date"
 FACT_TABLE = "fct_property_sales"
 AUDIT_TABLE = "constraint_audit"
+# When each raw line was last delivered, and the address label of each parcel, for later loads.
+LINES_TABLE = "line_loads"
+LABELS_TABLE = "address_labels"
 MART_TABLES = [FACT_TABLE, DIM_PROPERTY_TABLE, DIM_DATE_TABLE]
 
 
@@ -53,15 +58,8 @@ def fact_for_storage(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS, (F.col("date_key") / F.lit(10000)).cast("int").alias("sale_year"))
 
 
-class StoredStar:
-    """A star written as Parquet tables in one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.folder, name))
+class StoredStar(Snapshot):
+    """A star written as Parquet tables, read through the manifest of its folder."""
 
     @property
     def staged(self) -> DataFrame:
@@ -85,43 +83,46 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def write_star_tables(
-    spark: SparkSession, folder: str, dim_property: DataFrame, dim_date: DataFrame, fact: DataFrame
-) -> StoredStar:
-    """Write the three mart tables (the fact partitioned by sale year), then audit them.
+def line_loads(raw: DataFrame) -> DataFrame:
+    """When the latest copy of every raw line was delivered, lines without a valid price included."""
+    return raw.groupBy(sale_id().alias("sale_id")).agg(F.max("loaded_at").alias("loaded_at"))
 
-    The audit result is written beside them; any violation stops here,
-    before anything can be published.
-    """
-    write_table(dim_property.select(*DIM_PROPERTY_COLUMNS), folder, DIM_PROPERTY_TABLE)
-    write_table(dim_date.select(*DIM_DATE_COLUMNS), folder, DIM_DATE_TABLE)
-    write_table(fact_for_storage(fact), folder, FACT_TABLE, partition_by="sale_year")
-    stored = StoredStar(spark, folder)
-    audit = write_table(constraint_audit(stored.dim_property, stored.dim_date, stored.fact), folder, AUDIT_TABLE)
-    require_clean(audit)
-    return stored
 
+def write_mart(folder: str, dim_property: DataFrame, fact: DataFrame, buckets: int) -> dict[str, Files]:
+    """Write versions and facts by parcel, facts in date order so that readers can skip other years."""
+    return {
+        DIM_PROPERTY_TABLE: write_buckets(dim_property.select(*DIM_PROPERTY_COLUMNS), folder, DIM_PROPERTY_TABLE, buckets),
+        FACT_TABLE: write_buckets(fact.select(*FACT_COLUMNS, "property_id"), folder, FACT_TABLE, buckets, ["date_key"]),
+    }
 
-def write_star(star: Star, folder: str) -> StoredStar:
-    return write_star_tables(star.staged.sparkSession, folder, star.dim_property, star.dim_date, star.fact)
+
+def audited(spark: SparkSession, folder: str, files: dict[str, Files], written: dict[str, Files], buckets: int) -> StoredStar:
+    """Complete a snapshot of ``files`` after auditing its newly ``written`` tables.
+
+    The audit result is written beside them; a violation stops here, before
+    the snapshot can be read or published.
+    """
+    dim, dates, fact = (read_files(spark, written.get(n, files[n])) for n in (DIM_PROPERTY_TABLE, DIM_DATE_TABLE, FACT_TABLE))
+    require_clean(write_table(constraint_audit(dim, dates, fact), folder, AUDIT_TABLE))
+    write_manifest(spark, folder, files, buckets)
+    return StoredStar(spark, folder)
 
 
-def star_build(raw: DataFrame, results: DataFrame, folder: str) -> DataFrame:
+def star_build(raw: DataFrame, results: DataFrame, folder: str, buckets: int = BUCKETS) -> DataFrame:
     """Build and write the corrected warehouse; one row per written table with its row count.
 
     Staging is written once and read back for the history and the fact.
     Rerunning replaces every table.
     """
-    staged = write_table(stage_sales(raw, results, CORRECTED), folder, STAGING_TABLE)
-    stored = write_star(build_star_from_staged(staged, CORRECTED), folder)
-    return row_counts(
-        {
-            STAGING_TABLE: stored.staged,
-            DIM_PROPERTY_TABLE: stored.dim_property,
-            DIM_DATE_TABLE: stored.dim_date,
-            FACT_TABLE: stored.fact,
-        }
-    )
+    spark = raw.sparkSession
+    files = {STAGING_TABLE: write_buckets(stage_sales(raw, results, CORRECTED), folder, STAGING_TABLE, buckets)}
+    star = build_star_from_staged(read_files(spark, files[STAGING_TABLE]), CORRECTED)
+    files |= write_mart(folder, star.dim_property, star.fact_rows, buckets)
+    files[DIM_DATE_TABLE] = write_part(star.dim_date.select(*DIM_DATE_COLUMNS), folder, DIM_DATE_TABLE)
+    files[LINES_TABLE] = write_part(line_loads(raw), folder, LINES_TABLE)
+    files[LABELS_TABLE] = write_part(address_lookup_corrected(results), folder, LABELS_TABLE)
+    stored = audited(spark, folder, files, files, buckets)
+    return row_counts({name: stored.table(name) for name in (STAGING_TABLE, DIM_PROPERTY_TABLE, DIM_DATE_TABLE, FACT_TABLE)})
 
 
 def mart_publish(source: StoredStar, target: str) -> DataFrame:

@@ -41,6 +41,36 @@ def test_incremental_load_equals_full_build(spark, small, revised, scratch):
     assert spark_rows(fact_versions(merged), CONTENT) == spark_rows(fact_versions(full), CONTENT)
 
 
+def test_corrections_in_any_order_equal_full_build(spark, small, scratch):
+    raw, results = read_table(spark, small, "sale_rows"), read_table(spark, small, "address_results")
+    revisions = read_table(spark, small, "sale_revisions")
+    star_build(raw.unionByName(revisions), results, f"{scratch}/full").collect()
+    expected = spark_rows(fact_versions(StoredStar(spark, f"{scratch}/full")), CONTENT)
+    assert spark_rows(jobs.corrections_load(spark, small), CONTENT) == expected
+    # Later deliveries first: the earlier ones must then change nothing that the later ones decided.
+    star, late = jobs.warehouse(spark, small), F.col("loaded_at") >= F.lit("2024-01-01")
+    assert revisions.where(late).count() and revisions.where(~late).count()
+    for i, part in enumerate([revisions.where(late), revisions.where(~late), revisions]):
+        star = incremental_load(star, part, results, f"{scratch}/{i}")
+        keys = spark_rows(star.fact, ["sale_key", "sale_id"])
+        if i == 1:
+            loaded_once = keys
+    assert spark_rows(fact_versions(star), CONTENT) == expected and keys == loaded_once
+
+
+def test_load_writes_only_buckets_of_its_parcels(spark, small, scratch):
+    raw, results = read_table(spark, small, "sale_rows"), read_table(spark, small, "address_results")
+    existing = jobs.warehouse(spark, small)
+    line = raw.where("try_cast(sale_price AS double) > 20000").orderBy("source_file", "source_row").limit(1)
+    later = line.withColumn("sale_price", F.lit("123456.0")).withColumn("loaded_at", F.lit("2030-01-05").cast("timestamp"))
+    merged = incremental_load(existing, later, results, f"{scratch}/merged")
+    for name in ("stg_sales", "dim_property", "fct_property_sales"):
+        old, new = existing.files[name].paths, merged.files[name].paths
+        assert old.keys() == new.keys() and sum(old[bucket] != new[bucket] for bucket in old) == 1
+    changed = spark_rows(merged.fact, ["sale_id", "sale_price"]) - spark_rows(existing.fact, ["sale_id", "sale_price"])
+    assert changed == {(line.select(sale_id()).first()[0], 123456): 1}
+
+
 def test_streams_follow_revised_lines(spark, small, revised, scratch):
     raw, results = read_table(spark, small, "sale_rows"), read_table(spark, small, "address_results")
     landing = f"{scratch}/landing"
