@@ -29,6 +29,7 @@ from deedstar.operators.audit import history_invariant_audit as audit_history
 from deedstar.operators.audit import load_counts as count_run
 from deedstar.operators.calendar import dim_date as calendar
 from deedstar.operators.clusters import address_building_clusters as cluster_parcels
+from deedstar.operators.comparables import comparable_sales as find_comparables
 from deedstar.operators.lookup import address_lookup as lookup_pairs
 from deedstar.operators.lookup import address_lookup_corrected as lookup_one_label
 from deedstar.operators.lookup import geocode_outcome_summary as outcome_summary
@@ -454,6 +455,11 @@ def price_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return held_out_scores(_staged(spark, folder))
 
 
+def comparable_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar earlier sales nearby of every market sale."""
+    return find_comparables(_staged(spark, folder))
+
+
 def borough_market_summary(spark: SparkSession, folder: str) -> DataFrame:
     return A.borough_market_summary(corrected_star(spark, folder).fact_rows)
 
