@@ -12,6 +12,7 @@ from deedstar.operators.quantiles import exact_median
 from deedstar.operators.raw import extract_year
 from deedstar.operators.staging import CORRECTED, sale_id, stage_sales
 from deedstar.plans.incremental import fact_versions, incremental_load
+from deedstar.plans.serving import publish_changes, publish_sales, published_sales
 from deedstar.plans.warehouse import StoredStar, star_build
 from deedstar.schemas import STAGING_COLUMNS
 from deedstar.session import read_table
@@ -71,6 +72,26 @@ def test_load_writes_only_buckets_of_its_parcels(spark, small, scratch):
     assert changed == {(line.select(sale_id()).first()[0], 123456): 1}
 
 
+def test_serving_copy_follows_corrections(spark, small, scratch):
+    """After corrections, also withdrawn sales, the copy equals the star, and most of its files stay."""
+    raw, results = read_table(spark, small, "sale_rows"), read_table(spark, small, "address_results")
+    star = jobs.warehouse(spark, small)
+    lines = raw.where("try_cast(sale_price AS double) > 20000").orderBy("source_file", "source_row").limit(3)
+    lines = lines.withColumn("loaded_at", F.lit("2030-01-05").cast("timestamp"))
+    price = F.when(F.col("source_row") == lines.agg(F.min("source_row")).first()[0], F.lit("0.0")).otherwise(F.lit("77777.0"))
+    after = incremental_load(star, lines.withColumn("sale_price", price), results, f"{scratch}/star")
+    copy = publish_sales(star, f"{scratch}/copy")
+    changes, updated = publish_changes(after, copy, f"{scratch}/updated")
+    found = {r.sale_id: r for r in changes.collect()}
+    expected = {r[0]: r[1] for r in lines.select(sale_id(), price).collect()}
+    assert {k: r.change for k, r in found.items() if k in expected} == {
+        k: "delete" if v == "0.0" else "update" for k, v in expected.items()}
+    assert spark_rows(updated.table("published_sales")) == spark_rows(published_sales(after))
+    old, new = (snapshot.files["published_sales"].paths for snapshot in (copy, updated))
+    assert sum(old[b] == new.get(b) for b in old) >= len(old) - len(found) > 0
+    assert publish_changes(after, updated, f"{scratch}/again")[0].isEmpty()
+
+
 def test_streams_follow_revised_lines(spark, small, revised, scratch):
     raw, results = read_table(spark, small, "sale_rows"), read_table(spark, small, "address_results")
     landing = f"{scratch}/landing"
