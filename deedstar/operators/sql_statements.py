@@ -497,10 +497,10 @@ ADDRESS_ENRICH_SQL = (
     "WITH labelled AS ("
     + GEOCODER_REPLY_LABEL_SQL
     + """ ),
-attempts AS (SELECT DISTINCT r.request_text, r.attempt, r.status, r.body, l.outcome
+attempts AS (SELECT DISTINCT r.request_text, r.attempt, r.requested_at, r.status, r.body, l.outcome
     FROM geocoder_replies r JOIN (SELECT DISTINCT * FROM labelled) l
       ON r.request_text = l.request_text AND r.attempt = l.attempt AND r.status = l.status),
-firsts AS (SELECT *, row_number() OVER (PARTITION BY request_text ORDER BY attempt, status, body) AS n FROM attempts),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY request_text ORDER BY attempt, requested_at, status, body) AS n FROM attempts),
 decided AS (SELECT request_text, arg_min(outcome, n) AS outcome FROM firsts
     WHERE n <= 4 AND status NOT IN (429, 500, 502, 503, 504) GROUP BY request_text)
 SELECT q.property_id, q.property_address,

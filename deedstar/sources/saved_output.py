@@ -1,12 +1,16 @@
 """The saved output of address enrichment: a folder of CSV files that only grows.
 
 Every append adds new files, each with its own header, and never rewrites
-existing ones, so rows saved before a failure stay readable; a reader sees
-the union of all files.  An absent or empty folder reads as no rows.
+others' files, so rows saved before a failure stay readable; a reader sees
+the union of all files.  An append that may be repeated after a stop names its
+part, and replaces what it had written itself.  An absent or empty folder reads
+as no rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,34 +18,32 @@ from deedstar.schemas import ADDRESS_RESULT_COLUMNS, ADDRESS_RESULT_SCHEMA
 from deedstar.sources.csv_files import WRITE_OPTIONS, read_csv_folder
 
 
-def _exists_with_files(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return False
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.endswith(".csv") and status.getLen() > 0:
-            return True
-    return False
+def _filled(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file that matches has content."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return any(status.getLen() > 0 for status in found or [])
 
 
 def read_saved(spark: SparkSession, folder: str) -> DataFrame:
     """Saved results; absence or an empty folder gives an empty frame with the result schema."""
-    if not _exists_with_files(spark, folder):
+    patterns = [p for p in (f"{folder}/*.csv", f"{folder}/part=*/*.csv") if _filled(spark, p)]
+    if not patterns:
         return spark.createDataFrame([], ADDRESS_RESULT_SCHEMA)
-    return read_csv_folder(spark, folder + "/*.csv", ADDRESS_RESULT_SCHEMA)
+    return reduce(DataFrame.unionByName, [read_csv_folder(spark, p, ADDRESS_RESULT_SCHEMA) for p in patterns])
 
 
-def append_saved(df: DataFrame, folder: str, rows_per_file: int = 0) -> None:
+def append_saved(df: DataFrame, folder: str, rows_per_file: int = 0, part: str | None = None) -> None:
     """Append result rows as new files of at most ``rows_per_file`` rows (0: no limit).
 
-    Each new file starts with the header line.
+    Each new file starts with the header line.  With ``part`` the rows replace
+    those that an earlier, perhaps unfinished, append of the same part left.
     """
-    writer = df.select(*ADDRESS_RESULT_COLUMNS).write.mode("append").option("maxRecordsPerFile", rows_per_file)
-    writer.options(**WRITE_OPTIONS).csv(folder)
+    writer = df.select(*ADDRESS_RESULT_COLUMNS).write.option("maxRecordsPerFile", rows_per_file).options(**WRITE_OPTIONS)
+    if part is None:
+        writer.mode("append").csv(folder)
+    else:
+        writer.mode("overwrite").csv(f"{folder}/part={part}")
 
 
 def append_in_batches(

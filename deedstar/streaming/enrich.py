@@ -5,11 +5,13 @@ stream's checkpoint.  Each micro-batch skips their requests, resolves every
 distinct address text once and appends a row for each other request, so the
 saved output ends up as a batch run over the same requests leaves it.  A
 micro-batch never reads what earlier ones saved.  One that is stopped between
-its append and its checkpoint appends its rows again.
+its append and its checkpoint runs again and replaces its own rows.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,13 +30,14 @@ def start_address_enrich(
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Enrich requests landing in ``landing`` into the saved output folder ``saved``."""
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
     noted = f"{checkpoint.rstrip('/')}-answered"
     read_saved(spark, saved).select("property_id").distinct().write.mode("ignore").parquet(noted)
     requests = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         todo = pending_requests(batch, batch.sparkSession.read.parquet(noted))
-        append_saved(address_enrich(todo, replies), saved)
+        append_saved(address_enrich(todo, replies), saved, part=f"{stream}-{batch_id}")
 
     return (
         requests.writeStream.option("checkpointLocation", checkpoint)
