@@ -24,13 +24,10 @@ TITLES = {
     "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Sra", "госпожа"],
     "any": ["Dr", "Prof"],
 }
-GIVEN_NAMES = {
-    ("male", "latin"): ["Adam", "Bruno", "David", "Felix", "Jonas", "Leo", "Martin", "Oscar"],
-    ("female", "latin"): ["Anna", "Clara", "Ella", "Julia", "Laura", "Maria", "Nora", "Sara"],
-    ("any", "latin"): ["Alex", "Charlie", "Jamie", "Kim", "Luca", "Noel", "Robin", "Sam"],
-    ("male", "cyrillic"): ["Антон", "Борис", "Глеб", "Иван", "Лев", "Олег", "Павел", "Юрий"],
-    ("female", "cyrillic"): ["Алла", "Вера", "Дарья", "Инна", "Лидия", "Нина", "Ольга", "Юлия"],
-    ("any", "cyrillic"): ["Валя", "Женя", "Мика", "Ника", "Паша", "Саша", "Слава", "Шура"],
+# Endings of invented given and family names, by gender.
+ENDINGS = {
+    ("male", "latin"): ("o", ""), ("female", "latin"): ("a", ""), ("any", "latin"): ("i", ""),
+    ("male", "cyrillic"): ("ий", "ов"), ("female", "cyrillic"): ("а", "ова"), ("any", "cyrillic"): ("и", "ов"),
 }
 SYLLABLES = {
     "latin": ["ba", "del", "fen", "gar", "hol", "ka", "lin", "mor", "nes", "pol", "ra", "sen", "tur", "ven", "wal", "zim"],
@@ -123,17 +120,21 @@ def _number(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), place), "")
 
 
-def _name(kept: Column, value: Column, digest: Column, attempt: Column) -> Column:
-    """A family name of the same script, after a given name if there was one; both follow the title's gender."""
+def _name(kept: Column, value: Column, digest: Column, given_digest: Column, attempt: Column) -> Column:
+    """A family name of the same script, after a given name if there was one; both follow the title's gender.
+
+    Given names have a digest of their own, so relatives stay different people.
+    """
     title = F.regexp_extract(kept, r"\p{L}+", 0)
     out = F.lit(None).cast("string")
     for script, syllables in SYLLABLES.items():
-        family = F.array_join(F.transform(F.sequence(F.lit(5), attempt + 7), lambda i: _pick(syllables, _draw(digest, i))), "")
+        def invented(drawn: Column, first: int, last: Column, syllables: list[str] = syllables) -> Column:
+            return F.initcap(F.array_join(F.transform(F.sequence(F.lit(first), last), lambda i: _pick(syllables, _draw(drawn, i))), ""))
+
         for gender, titles in TITLES.items():
-            ending = {"latin": ""}.get(script, "ова" if gender == "female" else "ов")
-            given = _pick(GIVEN_NAMES[gender, script], _draw(digest, F.lit(1)))
-            full = F.concat(F.when(value.contains(" "), F.concat(given, F.lit(" "))).otherwise(F.lit("")),
-                            F.initcap(family), F.lit(ending))
+            given_end, family_end = ENDINGS[gender, script]
+            given = F.concat(invented(given_digest, 1, F.lit(4)), F.lit(given_end + " "))
+            full = F.concat(F.when(value.contains(" "), given).otherwise(F.lit("")), invented(digest, 5, attempt + 7), F.lit(family_end))
             fits = title.isin(titles) & (value.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"))
             out = F.when(fits, full).otherwise(out)
     return out
@@ -157,13 +158,14 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     """The replacement of an entity; each ``attempt`` gives another one."""
     kept, value = _parts(entity)
     digest = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), identity(entity)), 512)
+    given = F.sha2(F.concat_ws("|", F.lit(key), F.lower(F.substring_index(value, " ", 1))), 512)
     top_level = F.regexp_extract(value, r"\.[^.]*$", 0)
     address = F.substring(value, F.lit(1), F.length(value) - F.length(top_level))
     # Short addresses can run out of forms; late draws are longer.
     more = F.repeat(F.lit("a"), F.greatest(attempt - 5, F.lit(0)))
     octets = F.transform(F.split(value, r"\."), lambda _, i: (_draw(digest, i) % 254 + 1).cast("string"))
     new = (
-        F.when(kept.rlike(_TITLE), _name(kept, value, digest, attempt))
+        F.when(kept.rlike(_TITLE), _name(kept, value, digest, given, attempt))
         .when(value.contains("@"), F.concat(_same_format(F.concat(address, more), digest), top_level))
         .when(value.rlike(r"^\d+(\.\d+){3}$"), F.array_join(octets, "."))
         .when(value.rlike(_NUMBER), _number(value, digest))
