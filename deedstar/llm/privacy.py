@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedstar.session import reliable_checkpoint
+from deedstar.session import reliable_checkpoint, shuffle_partitions
 
 TITLES = {
     "male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "господин"],
@@ -184,7 +184,9 @@ def entities_in_conflict(docs: DataFrame, key: str) -> DataFrame:
     """Entities that need another draw: ``identity`` and ``attempt`` (1 or more)."""
     mentions = docs.select(F.explode(F.array_distinct(entities_of(F.col("text")))).alias("entity"))
     entities = mentions.groupBy(identity(F.col("entity")).alias("identity")).agg(F.min("entity").alias("entity"))
-    drawn = reliable_checkpoint(entities.withColumn("attempt", F.lit(0)))
+    # Entities are short and slow to draw for, so they are spread by number, not by size.
+    spread = entities.repartition(shuffle_partitions(docs.sparkSession), "identity")
+    drawn = reliable_checkpoint(spread.withColumn("attempt", F.lit(0)))
     while True:
         named = drawn.withColumn("surrogate", surrogate(F.col("entity"), F.col("attempt"), key))
         named = named.withColumn("drawn", identity(F.col("surrogate")))
