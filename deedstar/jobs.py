@@ -36,6 +36,7 @@ from deedstar.operators.lookup import geocode_outcome_summary as outcome_summary
 from deedstar.operators.repeat_sales import repeat_sales_index as quarterly_index
 from deedstar.operators.sketches import sales_heavy_hitters as heavy_parcels
 from deedstar.operators.staging import CORRECTED, ORIGINAL, address_clean as clean_addresses
+from deedstar.operators.staging import revised_line_report as report_revisions
 from deedstar.operators.staging import conflicting_lines, positive_price, stage_sales as stage
 from deedstar.operators.staging import staging_rejects as rejects, sale_identity as identify_lines, typed_sales
 from deedstar.operators.valuation import evaluate_price_model, fit_price_model, held_out_scores, model_rows
@@ -133,6 +134,12 @@ def sale_identity(spark: SparkSession, folder: str) -> DataFrame:
     return identify_lines(_raw(spark, folder))
 
 
+def revised_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each extract year were corrected later, and what that did to the market value."""
+    raw = _raw(spark, folder)
+    return report_revisions(raw.unionByName(read_table(spark, folder, "sale_revisions").select(*raw.columns)))
+
+
 def late_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
     return R.late_sale_rows(_raw(spark, folder))
 

@@ -15,7 +15,8 @@ from deedstar.functions import dates as D
 from deedstar.functions import numbers as N
 from deedstar.functions import text as X
 from deedstar.operators.lookup import address_lookup, address_lookup_corrected
-from deedstar.schemas import RAW_COLUMNS, STAGING_COLUMNS
+from deedstar.operators.raw import extract_year
+from deedstar.schemas import MONEY_TOTAL, RAW_COLUMNS, STAGING_COLUMNS
 
 ORIGINAL = "original"
 CORRECTED = "corrected"
@@ -200,3 +201,23 @@ def sale_identity(raw: DataFrame) -> DataFrame:
             (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"),
         )
     )
+
+
+def revised_line_report(raw: DataFrame) -> DataFrame:
+    """Per extract year: lines delivered with more than one price or date, and the change in market value.
+
+    A line's deliveries are its distinct ``loaded_at``; of several copies in
+    one, the copy that staging would use counts.  Text that does not parse
+    counts as NULL.  The value compares the latest delivery with the earliest.
+    """
+    price = F.when(N.is_number_text(F.col("sale_price")), N.try_parse_number(F.col("sale_price")))
+    terms = F.struct(price.alias("price"), D.try_parse_sale_date(F.col("sale_date")).alias("date"))
+    deliveries = raw.groupBy("source_file", "source_row", "loaded_at").agg(F.min_by(terms, line_order()).alias("terms"))
+    value = F.when(F.col("terms.price") >= N.MARKET_THRESHOLD, F.col("terms.price")).otherwise(F.lit(0))
+    lines = deliveries.groupBy("source_file", "source_row").agg(
+        (~F.min("terms").eqNullSafe(F.max("terms"))).alias("revised"),
+        (F.max_by(value, "loaded_at") - F.min_by(value, "loaded_at")).alias("change"),
+    )
+    return lines.groupBy(extract_year().alias("extract_year")).agg(
+        F.count_if("revised").alias("revised_lines"), F.sum("change").cast(MONEY_TOTAL).alias("value_change")
+    )

@@ -1,5 +1,6 @@
 """Revised sale lines, late labels and broken stars: loads must agree with full builds, audits must notice."""
 
+import datetime as dt
 import statistics
 
 import pytest
@@ -10,11 +11,11 @@ from deedstar.operators.audit import constraint_audit, history_invariant_audit
 from deedstar.operators.components import connected_components
 from deedstar.operators.quantiles import exact_median
 from deedstar.operators.raw import extract_year
-from deedstar.operators.staging import CORRECTED, sale_id, stage_sales
+from deedstar.operators.staging import CORRECTED, revised_line_report, sale_id, stage_sales
 from deedstar.plans.incremental import fact_versions, incremental_load
 from deedstar.plans.serving import publish_changes, publish_sales, published_sales
 from deedstar.plans.warehouse import StoredStar, star_build
-from deedstar.schemas import STAGING_COLUMNS
+from deedstar.schemas import SALE_ROWS_SCHEMA, STAGING_COLUMNS
 from deedstar.session import read_table
 from deedstar.streaming.ingest import read_ingested, read_latest_months, start_monthly_volume, start_raw_ingest
 from tests.helpers import spark_rows
@@ -92,6 +93,21 @@ def test_serving_copy_follows_corrections(spark, small, scratch):
     assert publish_changes(after, updated, f"{scratch}/again")[0].isEmpty()
 
 
+def test_revised_lines_are_counted_once(spark):
+    """Made-up deliveries: a price written otherwise, a restored price, a new date, a copy within one delivery, a withdrawal."""
+    rows = [
+        (1, 1, "5000", "2023-01-02"), (1, 2, "5000.0", "1/2/2023"),
+        (2, 1, "20000", None), (2, 2, "30000", None), (2, 3, "20000", None),
+        (3, 1, "40000", "2023-01-02"), (3, 2, "40000", "2023-01-03"), (3, 2, "40000", "2023-01-03"),
+        (4, 1, "50000", None), (4, 2, "0.0", None),
+        (5, 1, "UNKNOWN", None), (5, 2, None, None), (6, 1, "60000", None),
+    ]
+    values = [("2023_1_001.csv", row, dt.datetime(2024, day, 1), *[None] * 19, price, date) for row, day, price, date in rows]
+    values.append(("2022_1_001.csv", 1, dt.datetime(2023, 1, 1), *[None] * 19, "70000", None))
+    report = revised_line_report(spark.createDataFrame(values, SALE_ROWS_SCHEMA)).collect()
+    assert {tuple(r) for r in report} == {(2023, 3, -50000), (2022, 0, 0)}
+
+
 def test_streams_follow_revised_lines(spark, small, revised, scratch):
     raw, results = read_table(spark, small, "sale_rows"), read_table(spark, small, "address_results")
     landing = f"{scratch}/landing"
