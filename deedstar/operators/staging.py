@@ -70,6 +70,17 @@ def line_order() -> Column:
     return F.struct(-F.unix_micros("loaded_at"), nulls, *texts)
 
 
+def copy_rank() -> Column:
+    """Text that sorts the copies of a line within one load as ``line_order`` does.
+
+    Every column ends with a zero character, NULLs start with a higher digit
+    than texts, and a zero character inside a text sorts after its end.
+    """
+    texts = [F.coalesce(F.concat(F.lit("0"), F.replace(F.col(c), F.lit("\0"), F.lit("\x009"))), F.lit("1")) for c in RAW_COLUMNS]
+    nulls = sum((F.col(c).isNull().cast("int") for c in RAW_COLUMNS), F.lit(10))
+    return F.concat_ws("\0", nulls.cast("string"), *texts)
+
+
 def latest_lines(rows: DataFrame) -> DataFrame:
     """One row per sale_id: the first copy in ``line_order``.  Copies are reduced before they are shuffled."""
     content = F.struct(*[F.col(c) for c in rows.columns if c != "sale_id"])

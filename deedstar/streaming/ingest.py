@@ -1,4 +1,4 @@
-"""Streaming ingestion of raw sale lines into staging, and a live monthly volume.
+"""Streaming ingestion of raw sale lines into staging.
 
 Landed raw rows are read as a stream of Parquet files with a fixed schema, in
 landing order.  A line is identified by its sale_id.  Staging keeps every
@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deedstar.functions.dates import in_calendar
-from deedstar.operators.staging import CORRECTED, latest_lines, line_order, sale_id, stage_sales, typed_sales
-from deedstar.schemas import MONEY_TOTAL, SALE_ROWS_SCHEMA
+from deedstar.operators.staging import CORRECTED, latest_lines, line_order, sale_id, stage_sales
+from deedstar.schemas import SALE_ROWS_SCHEMA
 
 def raw_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     return (
@@ -65,34 +64,3 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     rows = spark.read.parquet(target)
     first = rows.groupBy("sale_id").agg(F.min_by(F.struct("staged"), F.col("_order")).alias("_first"))
     return first.where(F.col("_first.staged").isNotNull()).select("_first.staged.*")
-
-
-def start_monthly_volume(
-    spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_trigger: int = 1
-) -> StreamingQuery:
-    """Maintain market-sale counts and values per month at ``target``; every micro-batch writes all months anew.
-
-    The lines seen so far are kept beside the target, so a revised line
-    replaces its old value.
-    """
-    lines = f"{target.rstrip('/')}-lines"
-    columns = ["sale_id", "sale_date", "sale_price", "is_valid_market_sale"]
-    keep = _line_writer(lines, lambda rows: typed_sales(rows, CORRECTED, collapse_reloads=False).select(*columns))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        keep(batch, batch_id)
-        sales = read_ingested(batch.sparkSession, lines)
-        market = sales.where((F.col("is_valid_market_sale") == 1) & in_calendar(F.col("sale_date")))
-        volumes = market.groupBy(F.year("sale_date").alias("year_num"), F.month("sale_date").alias("month_num")).agg(
-            F.count(F.lit(1)).alias("sales"), F.sum("sale_price").cast(MONEY_TOTAL).alias("total_value")
-        )
-        volumes.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
-
-    return _run(spark, landing, checkpoint, files_per_trigger, write_batch)
-
-
-def read_latest_months(spark: SparkSession, target: str) -> DataFrame:
-    """The newest totals of every month written by ``start_monthly_volume``."""
-    updates = spark.read.parquet(target)
-    newest = updates.agg(F.max("batch")).first()[0]
-    return updates.where(F.col("batch") == F.lit(newest)).drop("batch")

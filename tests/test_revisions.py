@@ -17,7 +17,8 @@ from deedstar.plans.serving import publish_changes, publish_sales, published_sal
 from deedstar.plans.warehouse import StoredStar, star_build
 from deedstar.schemas import SALE_ROWS_SCHEMA, STAGING_COLUMNS
 from deedstar.session import read_table
-from deedstar.streaming.ingest import read_ingested, read_latest_months, start_monthly_volume, start_raw_ingest
+from deedstar.streaming.ingest import read_ingested, start_raw_ingest
+from deedstar.streaming.volume import read_latest_months, start_monthly_volume
 from tests.helpers import spark_rows
 
 CONTENT = ["sale_id", "property_id", "valid_from", "valid_to", "is_current", "date_key", "sale_price"]
