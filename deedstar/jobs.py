@@ -30,6 +30,7 @@ from deedstar.operators.audit import load_counts as count_run
 from deedstar.operators.calendar import dim_date as calendar
 from deedstar.operators.clusters import address_building_clusters as cluster_parcels
 from deedstar.operators.comparables import comparable_sales as find_comparables
+from deedstar.operators.forecast import price_forecast as forecast_prices
 from deedstar.operators.lookup import address_lookup as lookup_pairs
 from deedstar.operators.lookup import address_lookup_corrected as lookup_one_label
 from deedstar.operators.lookup import geocode_outcome_summary as outcome_summary
@@ -55,6 +56,7 @@ from deedstar.sources.workbooks import workbook_rows
 
 HOT_AS_OF = dt.date(2025, 1, 1)
 HISTORY_AS_OF = dt.date(2022, 7, 1)
+FORECAST_AS_OF = dt.date(2024, 1, 1)
 
 _stars: dict[tuple, Star] = {}
 _warehouses: dict[tuple, str] = {}
@@ -401,6 +403,11 @@ def rolling_price_median(spark: SparkSession, folder: str) -> DataFrame:
     return A.rolling_price_median(_market(spark, folder))
 
 
+def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Median price expected per neighborhood and month of a year, next to the median that was then paid."""
+    return forecast_prices(_market(spark, folder), FORECAST_AS_OF)
+
+
 def unit_sales_by_building(spark: SparkSession, folder: str) -> DataFrame:
     return A.unit_sales_by_building(_staged(spark, folder))
 
