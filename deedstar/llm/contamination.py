@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -28,8 +29,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from deedstar.llm.texts import limit_batches, plain_text
+from deedstar.session import reliable_checkpoint
 
 K1, B = 1.2, 0.75
 MIN_SCORE = 0.6
@@ -48,24 +51,30 @@ def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(words[i : i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))}
 
 
+@dataclass
+class ItemStatistics:
+    """What word weights depend on, counted over all items, and not only over those of one index."""
+
+    items: int
+    mean_words: float
+    frequency: dict[bytes, int]  # of every word in the index, the items that have it
+
+
 class BenchmarkIndex:
     """BM25 index of items given as (id, question, answer)."""
 
-    def __init__(self, items: list[tuple[object, str, str]]):
+    def __init__(self, items: list[tuple[object, str, str]], statistics: ItemStatistics):
         self.ids, self.questions, self.answers = [], [], []
         for item_id, question, answer in items:
-            words = plain_text((question or "").encode()).split(), plain_text((answer or "").encode()).split()
-            if words[0] or words[1]:
-                self.ids.append(item_id)
-                self.questions.append(words[0])
-                self.answers.append(words[1])
+            self.ids.append(item_id)
+            self.questions.append(plain_text((question or "").encode()).split())
+            self.answers.append(plain_text((answer or "").encode()).split())
         texts = [q + a for q, a in zip(self.questions, self.answers)]
         self.shingles = [shingles(words) for words in texts]
         self.longest = max(map(len, texts), default=0)
-        mean = sum(map(len, texts)) / max(1, len(texts))
-        frequency = Counter(word for words in texts for word in set(words))
+        mean, count, frequency = statistics.mean_words, statistics.items, statistics.frequency
         self.terms = {word: i for i, word in enumerate(frequency)}
-        rarity = {w: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in frequency.items()}
+        rarity = {w: math.log(1 + (count - n + 0.5) / (n + 0.5)) for w, n in frequency.items()}
         self.weights: list[dict[int, float]] = []  # per item, the weight of each of its terms
         for words in texts:
             length = K1 * (1 - B + B * len(words) / mean)
@@ -152,15 +161,31 @@ class BenchmarkIndex:
         return found
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def _item_words(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: plain_text(text.encode()).decode().split())
+
+
 def _index_blocks(items: DataFrame) -> Iterator[BenchmarkIndex]:
-    """Indexes over blocks of items, each within ``INDEX_CHARS``."""
-    size = F.length(F.concat_ws("", "question", "answer"))
-    chars = items.agg(F.sum(size)).first()[0] or 0
+    """Indexes over blocks of items, each within ``INDEX_CHARS``; items without words are left out.
+
+    Words are weighted by all items, so the number of blocks changes no score.
+    """
+    text = F.concat_ws(" ", "question", "answer")
+    chars = items.agg(F.sum(F.length(text))).first()[0] or 0
     blocks = math.ceil(2 * chars / INDEX_CHARS) if chars > INDEX_CHARS else 1
-    block = F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)).alias("block")
+    worded = reliable_checkpoint(items.select("item_id", "question", "answer", block, _item_words(text).alias("words")))
+    worded = worded.where(F.size("words") > 0)
+    count, mean = worded.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
+    words = worded.select("block", F.explode(F.array_distinct("words")).alias("word"))
+    frequency = words.groupBy("word").agg(F.count(F.lit(1)).alias("items"), F.collect_set("block").alias("blocks"))
+    frequency = reliable_checkpoint(frequency) if blocks > 1 else frequency
     for i in range(blocks):
-        rows = items.where(block == i).select("item_id", "question", "answer").collect()
-        yield BenchmarkIndex([tuple(r) for r in rows])
+        rows = worded.where(F.col("block") == i).select("item_id", "question", "answer").collect()
+        own = frequency.where(F.array_contains("blocks", F.lit(i).cast("long"))).select("word", "items").collect()
+        statistics = ItemStatistics(count, mean or 0.0, {word.encode(): n for word, n in sorted(map(tuple, own))})
+        yield BenchmarkIndex([tuple(r) for r in rows], statistics)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ documents, so each iteration is one small aggregation.
 
 from __future__ import annotations
 
+import math
+import warnings
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,8 +29,11 @@ from deedstar.session import reliable_checkpoint
 SAMPLE_ROWS = 5_000
 SAMPLE_CHARS = 25_000_000
 FEATURES = 1 << 12
-MAX_STEPS = 40
 TOLERANCE = 1e-4
+# Steps between written rates.  The fit also ends if that many steps no longer
+# lower the misses by this share: the targets then cannot be met.
+STEPS_AT_ONCE = 20
+LEAST_GAIN = 1e-3
 
 
 @dataclass
@@ -82,7 +87,8 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float],
     share what is left of 1 in proportion to their tokens.  ``total_tokens``
     is the size of the mix.  By default it is the smallest at which no domain
     has to be cut, so that no document is left out.  Empty texts have no
-    influence and get the rate that their domains get.
+    influence and get the rate that their domains get.  If no rates meet the
+    targets, those with the smallest squared misses are returned, with a warning.
     """
     classifier = train_domains(docs, labels)
     soft = reliable_checkpoint(classifier.memberships(docs))
@@ -104,14 +110,22 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float],
     share = [s / (sum(share) or 1.0) for s in share]
     total = total_tokens or max([p / s for p, s in zip(present, share) if s > 0], default=0.0)
 
-    rate = F.lit(1.0)
-    for _ in range(MAX_STEPS):
-        now = expected(rate)
-        misses = [n - total * s for n, s in zip(now, share)]
-        if max(map(abs, misses)) <= TOLERANCE * total:
+    rate, steps, earlier = F.lit(1.0), 0, float("inf")
+    while True:
+        misses = [n - total * s for n, s in zip(expected(rate), share)]
+        if max(map(abs, misses), default=0.0) <= TOLERANCE * total:
             break
+        if steps and steps % STEPS_AT_ONCE == 0:
+            size = math.hypot(*misses)
+            if size > (1 - LEAST_GAIN) * earlier:
+                by_domain = {d: round(m) for d, m in zip(classifier.domains, misses)}
+                warnings.warn(f"no rates meet the targets; tokens above or below them: {by_domain}", stacklevel=2)
+                break
+            earlier = size
+            soft, rate = reliable_checkpoint(soft.withColumn("rate", rate)), F.col("rate")
         # A domain's own tokens bound the curvature of its miss.
         rate = _lowered(rate, [m / p if p else 0.0 for m, p in zip(misses, present)])
+        steps += 1
     return soft.withColumn("rate", rate)
 
 
