@@ -16,6 +16,9 @@ from deedstar.operators.quantiles import exact_median
 from deedstar.operators.segments import lag_across_segments
 from deedstar.schemas import MONEY_TOTAL
 
+# Price bands of rolling medians: so many between a price and e times it.
+BANDS_PER_E = 25
+
 
 def total(c: str = "sale_price") -> Column:
     return F.sum(c).cast(MONEY_TOTAL)
@@ -206,25 +209,59 @@ def borough_category_cube(staged: DataFrame) -> DataFrame:
 def rolling_price_median(market: DataFrame, months: int = 12) -> DataFrame:
     """Median price per neighborhood over each month with a sale and the months before it.
 
-    Every sale is copied to the ``months`` months whose window holds it; only
-    months in which the neighborhood has a sale are kept.  The median itself
-    is exact and skew-safe (see ``exact_median``).
+    Only months in which the neighborhood has a sale are kept.  Sales are
+    counted once, by month and price.  Monthly counts of whole price bands, a
+    bounded number, add up over every window and name the band that holds its
+    median; only the prices of that band are then ranked, so the median is exact.
     """
-    keys = ["borough_name", "neighborhood_name"]
-    rows = market.select(*keys, "sale_price", (F.col("year_num") * 12 + F.col("month_num") - 1).alias("_m"))
-    active = rows.select(*keys, "_m").distinct()
-    spread = rows.select(*keys, "sale_price", F.explode(F.sequence(F.col("_m"), F.col("_m") + months - 1)).alias("_t"))
-    targets = active.withColumnRenamed("_m", "_t")
-    spread = spread.join(targets, _ns(spread, targets, [*keys, "_t"]), "left_semi")
-    counts = spread.groupBy(*keys, "_t").agg(F.count(F.lit(1)).alias("sales"))
-    med = exact_median(spread, [*keys, "_t"], "sale_price", "median_price")
-    out = counts.join(med, _ns(counts, med, [*keys, "_t"])).select(
-        *[counts[k] for k in keys], counts["_t"], "sales", "median_price"
-    )
-    return out.select(
-        *keys,
-        (F.floor(F.col("_t") / 12)).cast("int").alias("year_num"),
-        (F.col("_t") % 12 + 1).cast("int").alias("month_num"),
+    window = F.sequence(F.lit(0), F.lit(months - 1))
+    prices = (
+        market.where(F.col("sale_price").isNotNull())
+        .groupBy(
+            F.struct("borough_name", "neighborhood_name").alias("place"),
+            (F.col("year_num") * 12 + F.col("month_num") - 1).alias("month"),
+            F.floor(F.ln(F.greatest(F.col("sale_price").cast("double"), F.lit(1.0))) * BANDS_PER_E).alias("band"),
+            "sale_price",
+        )
+        .agg(F.count(F.lit(1)).alias("sales"))
+    )
+    bands = prices.groupBy("place", "month", "band").agg(F.sum("sales").alias("sales"))
+    active = bands.select("place", F.col("month").alias("end")).distinct()
+    summed = (
+        bands.select("place", "band", "sales", F.explode(window).alias("ago"), (F.col("month") + F.col("ago")).alias("end"))
+        .groupBy("place", "end", "band")
+        .agg(F.sum("sales").alias("sales"))
+        .join(active, ["place", "end"], "left_semi")
+    )
+    whole = Window.partitionBy("place", "end")
+    below = F.sum("sales").over(whole.orderBy("band").rowsBetween(Window.unboundedPreceding, 0)) - F.col("sales")
+    # Ranks of the two middle sales, equal for an odd number.
+    lower, upper = F.expr("(total + 1) div 2"), F.expr("total div 2 + 1")
+
+    def holds(rank: Column) -> Column:
+        return (F.col("below") < rank) & (rank <= F.col("below") + F.col("sales"))
+
+    middle = summed.withColumns({"total": F.sum("sales").over(whole), "below": below}).where(holds(lower) | holds(upper))
+    wanted = middle.select(
+        "place", "band", "end", "total", "below",
+        F.explode(F.sequence(F.col("end") - (months - 1), F.col("end"))).alias("month"),
+    )
+    inside = (
+        prices.join(wanted, ["place", "month", "band"])
+        .groupBy("place", "end", "band", "sale_price")
+        .agg(F.sum("sales").alias("sales"), F.first("total").alias("total"), F.first("below").alias("below"))
+    )
+    earlier = Window.partitionBy("place", "end", "band").orderBy("sale_price").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("below", F.col("below") + F.sum("sales").over(earlier) - F.col("sales"))
+    price = F.col("sale_price").cast("double")
+    medians = ranked.groupBy("place", "end").agg(
+        F.first("total").alias("sales"),
+        ((F.max(F.when(holds(lower), price)) + F.max(F.when(holds(upper), price))) / 2).alias("median_price"),
+    )
+    return medians.select(
+        "place.*",
+        F.floor(F.col("end") / 12).cast("int").alias("year_num"),
+        (F.col("end") % 12 + 1).cast("int").alias("month_num"),
         "sales",
         "median_price",
     )
