@@ -3,9 +3,11 @@
 import datetime as dt
 import io
 import os
+import tracemalloc
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from deedstar.schemas import RAW_COLUMNS
 from deedstar.sources.csv_files import MalformedExtractError, csv_bulk_load, load_extracts
@@ -107,6 +109,7 @@ def test_workbook_decoding(spark):
     content = _xlsx({"Notes": [[("s", "ignore me")]], "Queens": _sheet()})
     header, rows = decode_workbook(content, "2025_queens.xlsx")
     assert header[0] == "COL 0" and normalize_header(" A \n  B ") == "A B"
+    rows = list(rows)
     assert len(rows) == 2
     assert rows[0][:3] == ["4.0", "AREA 7", None] and rows[0][19:] == ["950000.0", "2024-03-05"]
     with pytest.raises(WorkbookError, match="2025_atlantis.xlsx"):
@@ -120,6 +123,37 @@ def test_workbook_decoding(spark):
     assert [(r.source_file, r.source_row, r.borough) for r in out] == [("2025_queens.xlsx", 1, "4.0"), ("2025_queens.xlsx", 2, "4.0")]
 
 
+def test_long_sheets_are_decoded_in_bounded_memory(spark):
+    # Sheets made up for the test, of one repeated row; the whole tree of the long one would take over 100 MB.
+    preamble, header, line = _sheet()[:6], _sheet()[6], _sheet()[7]
+    peaks = []
+    for n in (1_000, 30_000):
+        content = _xlsx({"Bronx": preamble + [header] + [line] * n})
+        tracemalloc.start()
+        _, rows = decode_workbook(content, "2024_bronx.xlsx")
+        assert sum(1 for _ in rows) == n
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    # What grows is the packed file and one shared string a row.
+    assert peaks[1] - peaks[0] < 12_000_000
+    files = spark.createDataFrame(
+        [("in/2024_bronx.xlsx", dt.datetime(2026, 1, 12), len(content), bytearray(content))],
+        "path string, modificationTime timestamp, length long, content binary",
+    )
+    rows = workbook_rows(files)
+    assert rows.agg(F.count_distinct("source_row"), F.max("source_row"), F.max("loaded_at")).first()[:] == (
+        30_000, 30_000, dt.datetime(2026, 1, 12)
+    )
+
+
+def test_workbook_headers_name_every_column():
+    sheet = _sheet()
+    assert [list(part) for part in decode_workbook(_xlsx({"Bronx": sheet[:6]}), "2024_bronx.xlsx")] == [[], []]
+    for broken in (sheet[:6] + [sheet[6][:20]] + sheet[7:], sheet[:6] + [[]] + sheet[7:]):
+        with pytest.raises(WorkbookError, match="2024_bronx.xlsx does not name 21 columns"):
+            decode_workbook(_xlsx({"Bronx": broken}), "2024_bronx.xlsx")
+
+
 def test_saved_output_absent_empty_and_appended(spark, scratch):
     folder = os.path.join(scratch, "saved")
     assert read_saved(spark, folder).count() == 0
