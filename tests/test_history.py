@@ -110,3 +110,15 @@ def test_keys_do_not_depend_on_shuffle_partitions(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert first == second
+
+
+def test_history_job_builds_no_fact(spark, small, monkeypatch):
+    from deedstar import jobs
+    from deedstar.plans import star
+
+    def fail(*_):
+        raise AssertionError("the fact is not part of the history")
+
+    monkeypatch.setattr(jobs, "_stars", {})
+    monkeypatch.setattr(star, "with_sale_keys", fail)
+    assert jobs.dim_property(spark, small).count() > 0
