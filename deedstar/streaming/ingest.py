@@ -36,7 +36,7 @@ def _line_writer(target: str, stage: Callable[[DataFrame], DataFrame]) -> Callab
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = latest_lines(batch.withColumn("sale_id", sale_id()).withColumn("_order", line_order()))
+        lines = latest_lines(batch.withColumn("sale_id", sale_id())).withColumn("_order", line_order())
         staged = stage(lines.drop("sale_id", "_order"))
         content = staged.select("sale_id", F.struct(*staged.columns).alias("staged"))
         placed = lines.select("sale_id", "_order").join(content, "sale_id", "left")
@@ -62,5 +62,6 @@ def start_raw_ingest(
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The staging table written by ``start_raw_ingest``: the first copy of every line, if it is staged."""
     rows = spark.read.parquet(target)
-    first = rows.groupBy("sale_id").agg(F.min_by(F.struct("staged"), F.col("_order")).alias("_first"))
+    # Moved before they are grouped, because grouping within the files would sort each of them whole.
+    first = rows.repartition("sale_id").groupBy("sale_id").agg(F.min_by(F.struct("staged"), F.col("_order")).alias("_first"))
     return first.where(F.col("_first.staged").isNotNull()).select("_first.staged.*")
