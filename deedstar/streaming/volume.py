@@ -89,6 +89,15 @@ def _summed(rows: DataFrame) -> DataFrame:
     )
 
 
+def one_file(rows: DataFrame) -> DataFrame:
+    """A few summed rows in one partition.
+
+    They are summed by tasks of their own first.  ``coalesce`` would have one task sum
+    all partitions, and it would hold the memory of every one until its end.
+    """
+    return rows.repartition(1)
+
+
 def _new_figures(rows: DataFrame) -> DataFrame:
     """The figures after every landing date that changed a month; rows without a date hold what was before."""
     upto = Window.partitionBy("month").orderBy(F.col("landed_on").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
@@ -122,7 +131,7 @@ def start_monthly_volume(
         )
         # The state is computed by this one write.  At most one row per landing date and month is left.
         found = f"{target}/changes/batch={batch_id}"
-        _summed(landed).coalesce(1).write.mode("overwrite").parquet(found)
+        one_file(_summed(landed)).write.mode("overwrite").parquet(found)
         rows = session.read.parquet(found)
         if batch_id:
             before = session.read.parquet(f"{target}/figures/batch={batch_id - 1}")
@@ -130,10 +139,10 @@ def start_monthly_volume(
             rows = before.unionByName(rows.withColumn("landed_on", F.greatest("landed_on", open_on)))
         newest = F.lit(rows.agg(F.max("landed_on")).first()[0]).cast("date")
         complete = _new_figures(rows).where(F.col("landed_on") < newest)
-        complete.coalesce(1).write.mode("overwrite").parquet(f"{target}/log/batch={batch_id}")
+        one_file(complete).write.mode("overwrite").parquet(f"{target}/log/batch={batch_id}")
         still_open = F.when(F.col("landed_on") == newest, F.col("landed_on"))
         figures = _summed(rows.withColumn("landed_on", still_open))
-        figures.coalesce(1).write.mode("overwrite").parquet(f"{target}/figures/batch={batch_id}")
+        one_file(figures).write.mode("overwrite").parquet(f"{target}/figures/batch={batch_id}")
 
     differences = _market_values(raw_stream(spark, landing, files_per_trigger)).groupBy("source_file", "block").applyInPandasWithState(
         _follow_lines, _CHANGE, _STATE, "update", "NoTimeout"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deedstar.operators.staging import copy_rank, latest_lines, line_order, sale_id
 from deedstar.schemas import RAW_COLUMNS, SALE_ROWS_SCHEMA
-from deedstar.streaming.volume import read_latest_months, read_volume_changes, start_monthly_volume
+from deedstar.streaming.volume import one_file, read_latest_months, read_volume_changes, start_monthly_volume
 
 
 def _row(line, day, price, date, file="2023_1_001.csv", **others):
@@ -67,3 +67,11 @@ def test_copy_rank_sorts_like_line_order(spark):
     frame = spark.createDataFrame(rows, SALE_ROWS_SCHEMA).select(line_order().alias("order"), copy_rank().alias("rank"))
     found = [r.rank for r in frame.orderBy("order").collect()]
     assert found == sorted(found)
+
+
+def test_no_single_task_sums_all_partitions(spark):
+    """A task that sums several partitions holds the memory of all of them."""
+    file = one_file(spark.range(100).groupBy("id").count())
+    plan = file._jdf.queryExecution().executedPlan().toString()
+    assert file.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in plan and plan.index("Exchange") < plan.index("HashAggregate")
