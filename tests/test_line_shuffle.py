@@ -1,7 +1,10 @@
 """How raw lines are moved when their copies are reduced."""
 
+import pytest
+
 from deedstar import jobs
-from deedstar.operators.staging import latest_lines, sale_id
+from deedstar.operators import divide, staging
+from deedstar.operators.staging import CORRECTED, latest_lines, sale_id, typed_sales
 
 
 def test_lines_are_moved_once_and_not_sorted_before(spark, small):
@@ -22,3 +25,23 @@ def test_views_of_staging_build_no_history(spark, small, monkeypatch):
     monkeypatch.setattr(star, "build_history", fail)
     assert jobs.price_per_square_foot(spark, small).count() > 0
     assert jobs.building_class_median_price(spark, small).count() > 0
+
+
+@pytest.mark.parametrize("most_keys", [divide.MOST_KEYS, 0])
+def test_only_lines_with_several_copies_are_moved(spark, small, monkeypatch, most_keys):
+    raw = jobs._raw(spark, small).where("sale_price > '1'").limit(40).localCheckpoint()
+    again = raw.orderBy("source_file", "source_row").limit(3).selectExpr("* except (loaded_at)", "loaded_at + interval 1 day as loaded_at")
+    moved = []
+
+    def noted(rows):
+        moved.append(rows.count())
+        return latest_lines(rows)
+
+    monkeypatch.setattr(divide, "MOST_KEYS", most_keys)
+    monkeypatch.setattr(staging, "latest_lines", noted)
+    lines = raw.dropDuplicates(["source_file", "source_row"]).localCheckpoint()
+    both = lines.unionByName(again.dropDuplicates(["source_file", "source_row"]))
+    repeated = both.count() - lines.count()
+    typed = typed_sales(both, CORRECTED)
+    assert typed.exceptAll(typed_sales(lines, CORRECTED)).isEmpty() and typed.count() == typed.select("sale_id").distinct().count()
+    assert moved[0] == (2 * repeated if most_keys else both.count())
